@@ -177,9 +177,12 @@ def number_rows(df: DataFrame, order_col: str, line_col: str = "line_no",
     cuts = []
     if blocks > 1:
         cuts = sorted(set(df.approxQuantile(order_col, [i / blocks for i in range(1, blocks)], 0.5 / blocks)))
-    splits = [-math.inf, *cuts, math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_ord", outputCol="_block").transform(
-        df.withColumn("_ord", F.col(order_col).cast("double")))
+    if cuts:
+        bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_ord",
+                              outputCol="_block").transform(
+            df.withColumn("_ord", F.col(order_col).cast("double")))
+    else:
+        bucketed = df.withColumn("_ord", F.lit(None)).withColumn("_block", F.lit(0.0))
     sizes = bucketed.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset", F.sum("_size").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
