@@ -12,7 +12,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import join_small
 
 
 def row_count(df: DataFrame, name: str = "n") -> DataFrame:
@@ -106,11 +105,14 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs, names, accuracy: int
     1. one aggregate per group gives n, min, max and, from a mergeable sketch,
        a narrow value band around every target rank;
     2. values are pre-aggregated to ``(group, value, count)`` with map-side
-       combining, and only the counts below each band (summed) and the distinct
-       values inside each band (a few per thousand) are kept;
-    3. a running count over the band values finds the exact order statistics.
+       combining; the counts below each band collapse into one row per
+       group and target, and only the distinct values inside the band (a few
+       per thousand of the group) are kept;
+    3. a running count over those few rows finds the exact order statistics.
 
     Groups of at most ``accuracy`` values use their whole value range as band.
+    The per-group summary is broadcast when its row count is at most
+    ``broadcast_limit``; larger group counts fall back to shuffle joins.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     probs = list(probs)
@@ -124,8 +126,13 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs, names, accuracy: int
                .agg(F.count(v).alias("_n"), F.min(v).alias("_min"), F.max(v).alias("_max"),
                     F.percentile_approx(v, band_probs, accuracy).alias("_cuts"))
                .cache())
+    small = summary.limit(broadcast_limit + 1).count() <= broadcast_limit
+
+    def side(frame: DataFrame) -> DataFrame:
+        return F.broadcast(frame) if small else frame
+
     targets = (summary
-               .select(*keys, "_n", "_min", "_max", "_cuts",
+               .select(*[F.col(k).alias(f"_t_{k}") for k in keys], "_n", "_min", "_max", "_cuts",
                        F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("_pi", "_p"))
                .withColumn("_pos", F.col("_p") * (F.col("_n") - 1))
                .withColumn("_lo", F.floor("_pos"))
@@ -136,33 +143,43 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs, names, accuracy: int
                            .otherwise(F.element_at("_cuts", (F.col("_pi") * 2 + 1).cast("int"))))
                .withColumn("_upper", F.when(F.col("_small"), F.col("_max"))
                            .otherwise(F.element_at("_cuts", (F.col("_pi") * 2 + 2).cast("int"))))
-               .select(*keys, "_pi", "_lo", "_hi", "_frac", "_lower", "_upper"))
+               .drop("_cuts", "_n", "_min", "_max", "_p", "_pos", "_small"))
     counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    joined = join_small(counts, targets, keys, limit=broadcast_limit, null_safe=True)
-    below = (joined.groupBy(*keys, "_pi")
-             .agg(F.sum(F.when(v < F.col("_lower"), F.col("_c")).otherwise(0)).alias("_below")))
-    band = joined.where((v >= F.col("_lower")) & (v <= F.col("_upper")))
-    band = join_small(band, below, [*keys, "_pi"], limit=broadcast_limit * len(probs), null_safe=True)
+    cond = None
+    for k in keys:
+        term = counts[k].eqNullSafe(F.col(f"_t_{k}"))
+        cond = term if cond is None else cond & term
+    joined = counts.join(side(targets), cond).drop(*[f"_t_{k}" for k in keys])
+    tagged = joined.where(v <= F.col("_upper"))
+    below = (tagged.where(v < F.col("_lower"))
+             .groupBy(*keys, "_pi", "_lo", "_hi", "_frac")
+             .agg(F.sum("_c").alias("_c"))
+             .withColumn(value, F.lit(float("-inf"))))
+    band = tagged.where(v >= F.col("_lower")).select(*keys, "_pi", "_lo", "_hi", "_frac", value, "_c")
+    rows = band.unionByName(below.select(*keys, "_pi", "_lo", "_hi", "_frac", value, "_c"))
     w = (Window.partitionBy(*keys, "_pi").orderBy(v)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    band = band.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
-    picked = (band.groupBy(*keys, "_pi")
+    rows = rows.withColumn("_cum", F.sum("_c").over(w))
+    picked = (rows.groupBy(*keys, "_pi", "_lo", "_hi", "_frac")
               .agg(F.min(F.when(F.col("_cum") > F.col("_lo"), v)).alias("_vlo"),
-                   F.min(F.when(F.col("_cum") > F.col("_hi"), v)).alias("_vhi"),
-                   F.first("_frac").alias("_frac")))
+                   F.min(F.when(F.col("_cum") > F.col("_hi"), v)).alias("_vhi")))
     picked = picked.withColumn(
         "_q", F.when(F.col("_frac") == 0, F.col("_vlo"))
         .otherwise(F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")))
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_pi") == i, F.col("_q"))).alias(nm) for i, nm in enumerate(names)])
-    out = join_small(summary.select(*keys, F.col("_n").alias("n"), F.col("_min").alias("min"),
-                                    F.col("_max").alias("max")),
-                     wide, keys, how="left", limit=broadcast_limit, null_safe=True)
-    return out.select(*keys, "n", "min", *names, "max")
+    wide = wide.select(*[F.col(k).alias(f"_w_{k}") for k in keys], *names)
+    cond = None
+    for k in keys:
+        term = summary[k].eqNullSafe(F.col(f"_w_{k}"))
+        cond = term if cond is None else cond & term
+    out = summary.join(side(wide), cond, "left")
+    return out.select(*keys, F.col("_n").alias("n"), F.col("_min").alias("min"), *names,
+                      F.col("_max").alias("max"))
 
 
 def number_rows(df: DataFrame, order_col: str, line_col: str = "line_no",
-                rows_per_block: int = 1_000_000) -> DataFrame:
+                rows_per_block: int = 1_000_000, count: int | None = None) -> DataFrame:
     """Consecutive 1-based numbers in the order of a numeric column, without a single-task sort.
 
     Rows are cut into value blocks at approximate quantiles, each block is
@@ -172,7 +189,7 @@ def number_rows(df: DataFrame, order_col: str, line_col: str = "line_no",
     """
     from pyspark.ml.feature import Bucketizer
 
-    n = df.count()
+    n = df.count() if count is None else count
     blocks = max(1, math.ceil(n / rows_per_block))
     cuts = []
     if blocks > 1:

@@ -139,29 +139,28 @@ def report_lines(card: DataFrame, extremes_df: DataFrame) -> DataFrame:
     Students are listed by id. Averages print with three decimals from the
     unrounded value, totals truncated toward zero; a student without scores
     prints blank average and status cells. Long names widen their cell.
+    The two extreme lines (at most two rows) are formatted on the driver.
     """
     spark = card.sparkSession
     n = card.count()
     avg_cell = F.when(F.col("average").isNotNull(), F.format_string("%.3f", F.col("average"))) \
         .otherwise(F.lit(""))
-    rows = number_rows(card, "student_id", "_rn").select(
+    rows = number_rows(card, "student_id", "_rn", count=n).select(
         F.lit("card").alias("section"), (F.col("_rn") + 3).cast("int").alias("line_no"),
         printf(CARD_ROW, F.coalesce("name", F.lit("")), truncated_long("total"), avg_cell,
                F.coalesce("status", F.lit(""))).alias("line"))
+    ext = {r["which"]: r for r in extremes_df.collect()}
     fixed = _frame("card", [(1, CARD_RULE), (2, CARD_TITLE), (3, CARD_RULE), (n + 4, CARD_RULE)])
-    top = extremes_df.where(F.col("which") == "top")
-    low = extremes_df.where(F.col("which") == "lowest")
-    fixed += _frame("top", [(1, TOP_RULE), (2, TOP_TITLE), (3, TOP_RULE)])
-    fixed += _frame("lowest", [(1, LOW_RULE), (2, LOW_TITLE), (3, LOW_RULE)])
-    top_n, low_n = top.count(), low.count()
-    fixed += _frame("top", [(4 + top_n, TOP_RULE)])
-    fixed += _frame("lowest", [(4 + low_n, LOW_RULE)])
+    for section, rule, title, row in (("top", TOP_RULE, TOP_TITLE, TOP_ROW),
+                                      ("lowest", LOW_RULE, LOW_TITLE, LOW_ROW)):
+        body = [(1, rule), (2, title), (3, rule)]
+        if section in ext:
+            r = ext[section]
+            body.append((4, row % (r["name"] or "", int(r["total"]))))
+        body.append((len(body) + 1, rule))
+        fixed += _frame(section, body)
     frame = spark.createDataFrame(fixed, "section string, line_no int, line string")
-    top_row = top.select(F.lit("top").alias("section"), F.lit(4).alias("line_no"),
-                         printf(TOP_ROW, F.coalesce("name", F.lit("")), truncated_long("total")).alias("line"))
-    low_row = low.select(F.lit("lowest").alias("section"), F.lit(4).alias("line_no"),
-                         printf(LOW_ROW, F.coalesce("name", F.lit("")), truncated_long("total")).alias("line"))
-    return frame.unionByName(rows).unionByName(top_row).unionByName(low_row)
+    return frame.unionByName(rows)
 
 
 SECTION_ORDER = ("card", "top", "lowest")
