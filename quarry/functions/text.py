@@ -67,12 +67,44 @@ def looks_numeric(col, pattern: str | None = None) -> Column:
     return as_col(col).rlike(pattern or decimal_regex())
 
 
+def is_decimal(col, signed: bool = True, exponent: bool = False) -> Column:
+    """True where the text is a decimal number (the ``decimal_regex`` forms), without a regex.
+
+    The text may hold only digits, dots (and signs, and ``e``/``E`` when
+    allowed); among such texts, exactly the well-formed numbers parse as a
+    double, so the cheap character check plus ``try_cast`` accepts the same
+    texts as the pattern while avoiding a regular expression per value.
+    """
+    c = as_col(col)
+    allowed = "0123456789." + ("+-" if signed else "") + ("eE" if exponent else "")
+    only = F.translate(c, allowed, "") == ""
+    ok = only & (c != "") & c.try_cast("double").isNotNull()
+    if exponent and not signed:
+        ok = ok & ~c.rlike(r"^[+-]")
+    return ok
+
+
 def parse_decimal(col, signed: bool = True, exponent: bool = False, trim: bool = True) -> Column:
     """The value of a text that is a decimal number, else NULL."""
     c = as_col(col)
     if trim:
         c = F.trim(c)
-    return F.when(c.rlike(decimal_regex(signed, exponent)), c.try_cast("double"))
+    return F.when(is_decimal(c, signed, exponent), c.try_cast("double"))
+
+
+def timestamp_text(col, allow_t: bool = True) -> Column:
+    """A ``YYYY-MM-DD HH:MM:SS`` text (optionally with ``T`` for the space) as TIMESTAMP_NTZ,
+    NULL when malformed or not a real date and time."""
+    c = as_col(col)
+    sep = F.substring(c, 11, 1)
+    sep_ok = (sep == " ") | (sep == "T") if allow_t else (sep == " ")
+    digits = F.concat(F.substring(c, 1, 4), F.substring(c, 6, 2), F.substring(c, 9, 2),
+                      F.substring(c, 12, 2), F.substring(c, 15, 2), F.substring(c, 18, 2))
+    shape = ((F.length(c) == 19) & (F.substring(c, 5, 1) == "-") & (F.substring(c, 8, 1) == "-") & sep_ok
+             & (F.substring(c, 14, 1) == ":") & (F.substring(c, 17, 1) == ":")
+             & (F.translate(digits, "0123456789", "") == ""))
+    parts = [F.substring(c, a, n).try_cast("int") for a, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
+    return F.when(shape, F.try_make_timestamp_ntz(*parts))
 
 
 def leading_number(col, trim: bool = True) -> Column:
