@@ -48,3 +48,8 @@ def printf(template: str, *cols) -> Column:
 def truncated_long(col) -> Column:
     """A number truncated toward zero as a long, for ``%d`` cells."""
     return as_col(col).try_cast("long")
+
+
+def format_row(template: str, *cols) -> Column:
+    """A report cell or sentence from a printf template (alias of ``printf``)."""
+    return printf(template, *cols)

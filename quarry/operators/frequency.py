@@ -72,3 +72,11 @@ def top_k_per_day(df: DataFrame, ts: str, key: str, k: int = 3, day_col: str = "
     counts = value_counts(df.withColumn(day_col, F.to_date(ts)), [day_col, key], count_col)
     return top_k(counts, key, k, count_col, partition_by=[day_col]).select(
         day_col, F.col("rank").cast("int").alias("rank"), key, count_col)
+
+
+def preview(df: DataFrame, n: int = 10, order_by=None) -> DataFrame:
+    """The first n rows; repeatable only with an order (then a distributed top-n)."""
+    if order_by is None:
+        return df.limit(n)
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    return rank_rows(df, order, k=n)

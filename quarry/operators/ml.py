@@ -106,3 +106,14 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def fit_pipeline(train: DataFrame, stages) -> PipelineModel:
+    """Fits feature stages and a learner as one unit, with the training side cached."""
+    from pyspark.ml import Pipeline
+
+    data = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=list(stages)).fit(data)
+    finally:
+        data.unpersist()

@@ -117,3 +117,55 @@ def profile_lines(lines: DataFrame, group_cols, sep: str = ";") -> DataFrame:
     return out.select(*group_cols, "idx", "feature", numeric.alias("is_numeric"),
                       F.coalesce(F.col("numeric_all_rows"), F.lit(False)).alias("numeric_all_rows"),
                       *stat_cols)
+
+
+def feature_index(df: DataFrame) -> DataFrame:
+    """The numbered column list of a DataFrame: ``idx`` from 1 and ``feature``."""
+    spark = df.sparkSession
+    return spark.createDataFrame([(i, c) for i, c in enumerate(df.columns, start=1)], "idx int, feature string")
+
+
+def detect_numeric(df: DataFrame, mode: str = "all_rows", order_by=None) -> DataFrame:
+    """Flags each string column of ``df`` as numeric or not: ``idx, feature, is_numeric``.
+
+    ``all_rows``: every non-blank trimmed value is a signed decimal number
+    (optional exponent) and at least one is; one aggregate over all columns.
+    ``first_row``: the first row in ``order_by`` is non-empty and only digits
+    and dots (a top-1 pick, not a full sort).
+    """
+    cols = df.columns
+    if mode == "all_rows":
+        aggs = []
+        for i, c in enumerate(cols):
+            t = F.trim(F.col(f"`{c}`").cast("string"))
+            aggs += [F.count(F.when(t != "", 1)).alias(f"_{i}_nb"),
+                     F.count(F.when((t != "") & ~t.rlike(decimal_regex(True, True)), 1)).alias(f"_{i}_bad")]
+        wide = df.agg(*aggs)
+        flags = [((F.col(f"_{i}_nb") > 0) & (F.col(f"_{i}_bad") == 0)) for i in range(len(cols))]
+    elif mode == "first_row":
+        if not order_by:
+            raise ValueError("first_row needs order_by to say which row is first")
+        order = [order_by] if isinstance(order_by, str) else list(order_by)
+        wide = df.orderBy(*order).limit(1)
+        flags = [F.coalesce(F.col(f"`{c}`").cast("string").rlike(DIGITS_AND_DOTS_REGEX), F.lit(False))
+                 for c in cols]
+    else:
+        raise ValueError("mode is 'all_rows' or 'first_row'")
+    rows = [F.struct(F.lit(i + 1).alias("idx"), F.lit(c).alias("feature"), flags[i].alias("is_numeric"))
+            for i, c in enumerate(cols)]
+    return wide.select(F.inline(F.array(*rows)))
+
+
+def profile(df: DataFrame) -> DataFrame:
+    """Profile of any DataFrame: numeric types as they are, string columns parsed when every
+    non-blank value is a decimal number. One row per column:
+    ``idx, feature, is_numeric, n, min, max, mean, stddev`` (population stddev)."""
+    string_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not string_cols:
+        return profile_typed(df)
+    flags = {r["feature"]: r["is_numeric"] for r in detect_numeric(df.select(*string_cols)).collect()}
+    converted = df.select(*[
+        F.when(F.trim(F.col(f"`{c}`")).rlike(decimal_regex(True, True)),
+               F.trim(F.col(f"`{c}`")).try_cast("double")).alias(c) if flags.get(c) else F.col(f"`{c}`")
+        for c in df.columns])
+    return profile_typed(converted)

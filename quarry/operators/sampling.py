@@ -105,3 +105,12 @@ def rebalance_classes(df: DataFrame, label: str, seed: int = 42, key="rating_id"
     if copy_col:
         return out.select(*cols, F.col("_copy").alias(copy_col))
     return out.select(*cols)
+
+
+def train_test_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key=None):
+    """``(train, test)``: keyed by ``key`` columns (repeatable on any partitioning), else
+    ``randomSplit``, whose draws depend on the partition layout."""
+    if key is None:
+        return tuple(df.randomSplit(list(weights), seed))
+    keys = [key] if isinstance(key, str) else list(key)
+    return split_sides(df, keys, weights, seed)

@@ -345,3 +345,15 @@ SELECT p.archive, p.member, idx, feature, is_numeric, n, min, max, mean, stddev
 JOIN (SELECT DISTINCT archive FROM wine_lines WHERE modified_at > TIMESTAMP '2026-03-15 00:00:00') a
   ON p.archive = a.archive
 """
+
+
+def profile_archive_folder(spark: SparkSession, path: str, report_path: str | None = None,
+                           glob: str = "*.zip") -> DataFrame:
+    """Profiles every CSV member of every ZIP archive delivered under ``path`` (archives are
+    expanded on the executors); writes the Markdown report when ``report_path`` is given."""
+    from quarry.sources.files import read_zip_members
+
+    profiles = archive_profiles(read_zip_members(spark, path, glob, root=path))
+    if report_path:
+        write_profile_report(profile_report(profiles), report_path)
+    return profiles
