@@ -65,3 +65,18 @@ def test_csv_export_has_header(spark, scratch):
     write_csv(df, f"{scratch}/out", single_file=True)
     text = [r["value"] for r in spark.read.text(f"{scratch}/out").collect()]
     assert text == ["buying,class", "low,unacc"]
+
+
+def test_read_lines_many_small_files_share_partitions(spark, scratch):
+    expected = []
+    for k in range(12):
+        lines = [f"file{k},line{i},{'x' * (i % 50)}" for i in range(1, 40 + k * 7)]
+        with open(f"{scratch}/part_{k:02d}.txt", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected += [(f"part_{k:02d}.txt", i, t) for i, t in enumerate(lines, start=1)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = sorted(tuple(r) for r in read_lines(spark, scratch, root=scratch).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == sorted(expected)
