@@ -276,14 +276,18 @@ FROM trips GROUP BY passenger_count
 
 
 def approx_total_amount_quartiles_by_passenger_count(spark: SparkSession, tables_dir: str,
-                                                     accuracy: int = 10_000) -> DataFrame:
+                                                     accuracy: int = 1_000) -> DataFrame:
     """Sketch-based quartiles of the total amount per passenger count; n, min and max exact."""
     return approx_quantiles(trips(spark, tables_dir), ["passenger_count"], "total_amount",
                             QUARTILES, QUARTILE_NAMES, accuracy)
 
 
-def approx_fare_median_by_zone(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Sketch-based median total amount per pickup zone, with the exact row count."""
+def approx_fare_median_by_zone(spark: SparkSession, tables_dir: str, accuracy: int = 1_000) -> DataFrame:
+    """Sketch-based median total amount per pickup zone, with the exact row count.
+
+    The sketch's rank error is at most n / accuracy (0.1% by default), well
+    inside a 1% tolerance, and its memory per group does not grow with n.
+    """
     t = trips(spark, tables_dir)
     return (t.groupBy("pulocationid")
             .agg(F.count(F.lit(1)).alias("n"),
