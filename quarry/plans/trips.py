@@ -343,3 +343,66 @@ SELECT trip_id, received_at,
             THEN 'train' ELSE 'test' END AS side
 FROM trips
 """
+
+
+def trip_revision_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup day: rows, distinct trips, resent rows (copies beyond the first of a version)
+    and revised trips (trips with more than one received version).
+
+    Versions are counted with two map-side-combined aggregates, so a trip
+    resent many times never gathers its rows in one task.
+    """
+    t = trips(spark, tables_dir).select(_day(), "trip_id", "received_at")
+    versions = t.groupBy("day", "trip_id", "received_at").agg(F.count(F.lit(1)).alias("_copies"))
+    per_trip = versions.groupBy("day", "trip_id").agg(F.sum("_copies").alias("_rows"),
+                                                      F.count(F.lit(1)).alias("_versions"))
+    return per_trip.groupBy("day").agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("trips"),
+        F.sum(F.col("_rows") - F.col("_versions")).alias("resent_rows"),
+        F.count(F.when(F.col("_versions") > 1, 1)).alias("revised_trips"))
+
+
+TRIP_REVISION_COUNTS_SQL = """
+WITH v AS (SELECT CAST(pickup_at AS DATE) AS day, trip_id, received_at, count(*) AS copies FROM trips GROUP BY 1, 2, 3),
+p AS (SELECT day, trip_id, sum(copies) AS rows, count(*) AS versions FROM v GROUP BY 1, 2)
+SELECT day, CAST(sum(rows) AS BIGINT) AS rows, count(*) AS trips, CAST(sum(rows - versions) AS BIGINT) AS resent_rows,
+       count(*) FILTER (WHERE versions > 1) AS revised_trips
+FROM p GROUP BY day
+"""
+
+# Arrival-delay buckets after drop-off, in hours: upper bounds of each bucket.
+DELAY_BUCKETS = (("within_1h", 1), ("within_1d", 24), ("within_3d", 72))
+
+
+def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup day: how long rows took to arrive after drop-off.
+
+    Counts of rows received within 1 hour, 1 day and 3 days of drop-off
+    (cumulative), later than 3 days, before drop-off, and the largest delay
+    in hours. The lateness bounds of the streaming counts are chosen from
+    this profile.
+    """
+    t = trips(spark, tables_dir)
+    delay = (F.unix_micros(F.col("received_at").cast("timestamp"))
+             - F.unix_micros(F.col("dropoff_at").cast("timestamp"))) / 3.6e9
+    t = t.select(_day(), delay.alias("_h"))
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs += [F.count(F.when((F.col("_h") >= 0) & (F.col("_h") <= h), 1)).alias(name) for name, h in DELAY_BUCKETS]
+    aggs += [F.count(F.when(F.col("_h") > 72, 1)).alias("later"),
+             F.count(F.when(F.col("_h") < 0, 1)).alias("before_dropoff"),
+             F.max("_h").alias("max_delay_hours")]
+    return t.groupBy("day").agg(*aggs)
+
+
+ARRIVAL_DELAY_PROFILE_SQL = """
+WITH t AS (SELECT CAST(pickup_at AS DATE) AS day,
+                  (epoch_us(received_at) - epoch_us(dropoff_at)) / 3.6e9 AS h FROM trips)
+SELECT day, count(*) AS rows,
+       count(*) FILTER (WHERE h >= 0 AND h <= 1) AS within_1h,
+       count(*) FILTER (WHERE h >= 0 AND h <= 24) AS within_1d,
+       count(*) FILTER (WHERE h >= 0 AND h <= 72) AS within_3d,
+       count(*) FILTER (WHERE h > 72) AS later,
+       count(*) FILTER (WHERE h < 0) AS before_dropoff,
+       max(h) AS max_delay_hours
+FROM t GROUP BY day
+"""

@@ -24,6 +24,8 @@ CASES = [
     (T.trip_min_fare_total, T.TRIP_MIN_FARE_TOTAL_SQL),
     (T.passenger_count_multiples, T.PASSENGER_COUNT_MULTIPLES_SQL),
     (T.trips_train_test_split, T.TRIPS_TRAIN_TEST_SPLIT_SQL),
+    (T.trip_revision_counts, T.TRIP_REVISION_COUNTS_SQL),
+    (T.arrival_delay_profile, T.ARRIVAL_DELAY_PROFILE_SQL),
 ]
 
 
