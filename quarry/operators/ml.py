@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -99,13 +99,26 @@ def accuracy(df: DataFrame, label: str, prediction: str) -> DataFrame:
     return df.agg(F.avg((F.col(label) == F.col(prediction)).cast("double")).alias("accuracy"))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Saves a fitted pipeline, replacing an earlier one at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str) -> str:
+    """Saves a fitted pipeline as the new current version under ``path`` (earlier versions are
+    superseded, not deleted); returns the version folder."""
+    from quarry.sources.sinks import _log_version, new_version_id
+
+    root = path.rstrip("/")
+    version = new_version_id()
+    model.write().save(f"{root}/v={version}")
+    _log_version(SparkSession.getActiveSession(), root, version)
+    return f"{root}/v={version}"
 
 
 def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The current version of a pipeline saved with ``save_model``."""
+    from quarry.sources.sinks import current_version
+
+    target = current_version(SparkSession.getActiveSession(), path)
+    if target is None:
+        raise FileNotFoundError(f"no model saved under {path}")
+    return PipelineModel.load(target)
 
 
 def fit_pipeline(train: DataFrame, stages) -> PipelineModel:

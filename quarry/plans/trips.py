@@ -161,14 +161,17 @@ def latest_trips(trips_df: DataFrame) -> DataFrame:
 
 
 def dedupe_trips_latest(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """The latest received version of every trip, written as a Parquet table and read back.
+    """The latest received version of every trip, published as a Parquet table and read back.
 
-    ``out_path`` is replaced when it exists; by default a fresh folder under
-    the session's shared folder is used.
+    A new version under ``out_path`` replaces the previous one for readers
+    (nothing is deleted); by default a fresh folder under the session's
+    shared folder is used.
     """
+    from quarry.sources.sinks import read_current, write_table
+
     target = out_path or run_dir(spark, "latest_trips")
-    latest_trips(trips(spark, tables_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.schema(TRIPS_SCHEMA).parquet(target)
+    write_table(latest_trips(trips(spark, tables_dir)), target)
+    return read_current(spark, target, schema=TRIPS_SCHEMA)
 
 
 DEDUPE_TRIPS_LATEST_SQL = """

@@ -306,28 +306,56 @@ def profile_since(lines: DataFrame, marker=DEFAULT_MARKER) -> DataFrame:
     return archive_profiles(lines.where(F.col("modified_at") > _marker(marker)))
 
 
-def append_new_profiles(lines: DataFrame, profiles_path: str, report_path: str, state_path: str,
-                        marker=None) -> str | None:
-    """Incremental profiling: profile archives newer than the recorded marker (or ``marker`` on a
-    first run), append their profile rows and report lines, and record the newest delivery time
-    seen as the next marker. Returns the new marker, or None when nothing was newer."""
-    spark = lines.sparkSession
-    stored = None
+RUNS_LOG = "_runs"
+
+
+def _runs(spark: SparkSession, out_dir: str):
     try:
-        stored = spark.read.json(state_path).first()
+        return spark.read.parquet(f"{out_dir.rstrip('/')}/{RUNS_LOG}")
     except Exception:
-        stored = None
-    since = stored["marker"] if stored else marker
+        return None
+
+
+def append_new_profiles(lines: DataFrame, out_dir: str, marker=None) -> str | None:
+    """Incremental profiling into ``out_dir``.
+
+    Profiles the archives delivered after the recorded marker (or ``marker``
+    on a first run), writes their profile rows and report lines into a new
+    run folder, then records the run and the newest delivery time seen as
+    the next marker in an append-only run log. Readers only see runs that
+    reached the log, so a run that stops halfway is never half-visible, and
+    nothing is overwritten. Returns the new marker, or None when nothing was
+    newer.
+    """
+    spark = lines.sparkSession
+    root = out_dir.rstrip("/")
+    runs = _runs(spark, root)
+    stored = runs.agg(F.max("marker")).first()[0] if runs is not None else None
+    since = stored or marker
     newer = lines if since is None else lines.where(F.col("modified_at") > _marker(since))
     newest = newer.agg(F.max("modified_at").alias("m")).first()["m"]
     if newest is None:
         return None
+    from quarry.sources.sinks import new_version_id
+
+    run = new_version_id()
     profiles = archive_profiles(newer).cache()
-    profiles.write.mode("append").parquet(profiles_path)
-    profile_report(profiles).write.mode("append").parquet(report_path)
-    spark.createDataFrame([(newest.isoformat(sep=" "),)], "marker string") \
-        .coalesce(1).write.mode("overwrite").json(state_path)
-    return newest.isoformat(sep=" ")
+    profiles.write.parquet(f"{root}/run={run}/profiles")
+    profile_report(profiles).write.parquet(f"{root}/run={run}/report")
+    next_marker = newest.isoformat(sep=" ")
+    spark.createDataFrame([(run, next_marker)], "run string, marker string").coalesce(1) \
+        .write.mode("append").parquet(f"{root}/{RUNS_LOG}")
+    profiles.unpersist()
+    return next_marker
+
+
+def read_incremental(spark: SparkSession, out_dir: str, part: str = "profiles") -> DataFrame | None:
+    """All committed runs' ``profiles`` (or ``report``) rows of an incremental profile folder."""
+    runs = _runs(spark, out_dir)
+    if runs is None:
+        return None
+    folders = [f"{out_dir.rstrip('/')}/run={r['run']}/{part}" for r in runs.select("run").distinct().collect()]
+    return spark.read.parquet(*folders) if folders else None
 
 
 def wine_profiles_since(spark: SparkSession, tables_dir: str, marker: str = DEFAULT_MARKER,
@@ -336,7 +364,7 @@ def wine_profiles_since(spark: SparkSession, tables_dir: str, marker: str = DEFA
     outputs under ``out_dir``, with the next marker recorded there."""
     lines = wine_lines(spark, tables_dir)
     base = out_dir or run_dir(spark, "wine_incremental")
-    append_new_profiles(lines, f"{base}/profiles", f"{base}/report", f"{base}/marker", marker)
+    append_new_profiles(lines, base, marker)
     return profile_since(lines, marker)
 
 

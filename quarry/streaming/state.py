@@ -2,20 +2,24 @@
 
 Structured Streaming records which micro-batches committed in the query's
 checkpoint and replays an uncommitted batch with the same id and the same
-input after a failure. The tables here make every batch's write idempotent
-under that replay:
+input after a failure. The tables here make every batch's output replay-safe
+without deleting anything:
 
 - ``VersionedTable`` keeps one Parquet version per batch id. Batch b reads
-  the newest version older than b, merges its input and overwrites version
-  b, so a replay recomputes the same version from the same inputs.
-- ``BatchLog`` appends one Parquet partition per batch id (overwritten on
-  replay), for emitted results and per-batch metrics.
+  the newest version older than b, merges its input and writes version b to
+  a fresh folder; a log records the completed folder. A replayed batch
+  writes a new folder from the same inputs, and readers take one logged
+  folder per version, so a partial or repeated attempt is never read twice.
+- ``BatchLog`` keeps the rows each batch emitted (one logged folder per
+  batch id, same rule), for emitted results and per-batch metrics.
 
 Reading state from files every batch also cuts the lineage between batches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -29,51 +33,67 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
 
 
-class VersionedTable:
-    """A table rewritten as a new version by each micro-batch."""
-
+class _Logged:
     def __init__(self, path: str, schema=None):
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _versions(self, spark: SparkSession) -> DataFrame | None:
-        return _read_or_none(spark, f"{self.path}/_versions", "version long")
+    def _log(self, spark: SparkSession) -> DataFrame | None:
+        return _read_or_none(spark, f"{self.path}/_log", "id long, folder string")
+
+    def _write(self, df: DataFrame, ident: int) -> None:
+        folder = f"{self.path}/id={ident}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(folder)
+        df.sparkSession.createDataFrame([(ident, folder)], "id long, folder string").coalesce(1) \
+            .write.mode("append").parquet(f"{self.path}/_log")
+
+    def _folders(self, spark: SparkSession, upto: int | None = None) -> list[tuple[int, str]]:
+        log = self._log(spark)
+        if log is None:
+            return []
+        if upto is not None:
+            log = log.where(F.col("id") <= upto)
+        # one folder per id; the log holds one row per completed batch (bounded metadata)
+        rows = log.groupBy("id").agg(F.max("folder").alias("folder")).orderBy("id").collect()
+        return [(r["id"], r["folder"]) for r in rows]
+
+
+class VersionedTable(_Logged):
+    """A table rewritten as a new version by each micro-batch."""
 
     def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        log = self._versions(spark)
+        log = self._log(spark)
         if log is None:
             return None
         if before is not None:
-            log = log.where(F.col("version") < before)
-        return log.agg(F.max("version")).first()[0]
+            log = log.where(F.col("id") < before)
+        return log.agg(F.max("id")).first()[0]
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The newest version (older than ``before`` when given), or None before the first write."""
         v = self.latest_version(spark, before)
         if v is None:
             return None
-        return _read_or_none(spark, f"{self.path}/version={v}", self.schema)
+        folder = dict(self._folders(spark, v))[v]
+        return _read_or_none(spark, folder, self.schema)
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Writes version ``version`` (replacing a partial earlier attempt) and logs it."""
-        df.write.mode("overwrite").parquet(f"{self.path}/version={version}")
-        df.sparkSession.createDataFrame([(version,)], "version long").coalesce(1) \
-            .write.mode("append").parquet(f"{self.path}/_versions")
+        self._write(df, version)
 
 
-class BatchLog:
-    """Rows emitted by micro-batches, one partition per batch id."""
-
-    def __init__(self, path: str, schema=None):
-        self.path = path.rstrip("/")
-        self.schema = schema
+class BatchLog(_Logged):
+    """Rows emitted by micro-batches, one logged folder per batch id (with a ``batch`` column)."""
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        self._write(df.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        """Everything emitted so far (with the ``batch`` column), or None."""
-        return _read_or_none(spark, self.path)
+        """Everything emitted so far, or None."""
+        folders = [f for _, f in self._folders(spark)]
+        if not folders:
+            return None
+        reader = spark.read.schema(self.schema) if self.schema is not None else spark.read
+        return reader.parquet(*folders)
 
 
 def run_available(stream: DataFrame, process, checkpoint: str, name: str | None = None):

@@ -107,4 +107,5 @@ def test_fare_study_laws_and_reload(spark, small_dir, scratch):
                      F.stddev_pop("total_amount")).first()
     assert err[0] < err[1]
     save_model(study["model"], f"{scratch}/model")
-    assert load_model(f"{scratch}/model") is not None
+    again = predict(load_model(f"{scratch}/model"), study["rows"].where("side = 'test'"), keep=["trip_id", "received_at"])
+    assert again.exceptAll(direct).count() == 0

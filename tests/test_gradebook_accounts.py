@@ -96,7 +96,8 @@ def test_report_written_in_order(spark, scratch):
     lines = _lines(spark, GOLDEN)
     report = G.report_lines(G.scorecard(lines), G.extremes(lines))
     G.write_report(report, f"{scratch}/r")
-    text = [r["value"] for r in spark.read.text(f"{scratch}/r").collect()]
+    from quarry.sources.sinks import read_current
+    text = [r["value"] for r in read_current(spark, f"{scratch}/r", "text").collect()]
     assert text == GOLDEN_REPORT["card"] + GOLDEN_REPORT["top"] + GOLDEN_REPORT["lowest"]
 
 

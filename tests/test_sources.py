@@ -8,7 +8,9 @@ import time
 from quarry.functions.text import field, field_count, leading_number, parse_decimal, strip_quotes
 from quarry.sources.files import (latest_file, list_files, read_headerless_csv, read_line_range, read_lines,
                                   read_records)
-from quarry.sources.sinks import write_csv
+from pyspark.sql import functions as F
+
+from quarry.sources.sinks import read_current, write_csv
 
 
 def test_read_lines_numbers_follow_file_order_across_splits(spark, small_dir, scratch):
@@ -63,8 +65,12 @@ def test_latest_file_and_newer_than(spark, scratch):
 def test_csv_export_has_header(spark, scratch):
     df = spark.createDataFrame([("low", "unacc")], "buying string, class string")
     write_csv(df, f"{scratch}/out", single_file=True)
-    text = [r["value"] for r in spark.read.text(f"{scratch}/out").collect()]
+    text = [r["value"] for r in read_current(spark, f"{scratch}/out", "text").collect()]
     assert text == ["buying,class", "low,unacc"]
+    write_csv(df.withColumn("class", F.lit("acc")), f"{scratch}/out", single_file=True)
+    newer = [r["value"] for r in read_current(spark, f"{scratch}/out", "text").collect()]
+    assert newer == ["buying,class", "low,acc"]
+    assert len([d for d in os.listdir(f"{scratch}/out") if d.startswith("v=")]) == 2
 
 
 def test_read_lines_many_small_files_share_partitions(spark, scratch):

@@ -83,10 +83,11 @@ def test_latest_delivery_ties_and_empty(spark):
 def test_incremental_profiles_append_and_record_marker(spark, scratch):
     lines = _members(spark, {("a.zip", T1, "r.csv"): ["a", "1"], ("b.zip", T2, "r.csv"): ["a", "2"]})
     base = f"{scratch}/inc"
-    marker = W.append_new_profiles(lines, f"{base}/p", f"{base}/r", f"{base}/m", "2026-03-15 00:00:00")
+    marker = W.append_new_profiles(lines, base, "2026-03-15 00:00:00")
     assert marker == "2026-03-20 00:00:00"
-    assert {r["archive"] for r in spark.read.parquet(f"{base}/p").collect()} == {"b.zip"}
+    assert {r["archive"] for r in W.read_incremental(spark, base).collect()} == {"b.zip"}
     later = lines.unionByName(_members(spark, {("c.zip", dt.datetime(2026, 3, 25), "r.csv"): ["a", "9"]}))
-    W.append_new_profiles(later, f"{base}/p", f"{base}/r", f"{base}/m")
-    assert sorted(r["archive"] for r in spark.read.parquet(f"{base}/p").collect()) == ["b.zip", "c.zip"]
-    assert W.append_new_profiles(later, f"{base}/p", f"{base}/r", f"{base}/m") is None
+    W.append_new_profiles(later, base)
+    assert sorted(r["archive"] for r in W.read_incremental(spark, base).collect()) == ["b.zip", "c.zip"]
+    assert W.append_new_profiles(later, base) is None
+    assert W.read_incremental(spark, base, "report").count() > 0
