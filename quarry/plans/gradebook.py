@@ -238,3 +238,31 @@ h AS (SELECT file, CAST(i AS INTEGER) AS idx, string_split(line, ',')[i] AS cour
 SELECT h.file, h.idx, h.course, coalesce(st.n, 0) AS n, st.min, st.max, st.mean, st.stddev
 FROM h LEFT JOIN st USING (file, idx)
 """
+
+
+GRADEBOOK_REPORT_SQL = _SCORED_SQL + """
+, w AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY student_id ORDER BY file DESC, line_no DESC) = 1),
+n AS (SELECT count(*) AS n FROM w),
+t AS (SELECT name, total FROM c WHERE n_scores > 0 ORDER BY total DESC, file, line_no LIMIT 1),
+l AS (SELECT name, total FROM c WHERE n_scores > 0 ORDER BY total ASC, file, line_no LIMIT 1),
+rows AS (
+  SELECT 'card' AS section, 1 AS line_no, '|----------|-----------|-------------|------------|' AS line
+  UNION ALL SELECT 'card', 2, '|   Name   |   Total   |   Average   |   Status   |'
+  UNION ALL SELECT 'card', 3, '|----------|-----------|-------------|------------|'
+  UNION ALL SELECT 'card', CAST(row_number() OVER (ORDER BY student_id) + 3 AS INTEGER),
+         printf('| %-8s | %-9d | %-11s | %-10s |', coalesce(name, ''), CAST(trunc(total) AS BIGINT),
+                CASE WHEN average IS NULL THEN '' ELSE printf('%.3f', average) END, coalesce(status, ''))
+         FROM w
+  UNION ALL SELECT 'card', CAST(n + 4 AS INTEGER), '|----------|-----------|-------------|------------|' FROM n
+  UNION ALL SELECT 'top', 1, '|-------------|-----------|'
+  UNION ALL SELECT 'top', 2, '| Top Student | Max Score |'
+  UNION ALL SELECT 'top', 3, '|-------------|-----------|'
+  UNION ALL SELECT 'top', 4, printf('| %-11s | %-9d |', coalesce(name, ''), CAST(trunc(total) AS BIGINT)) FROM t
+  UNION ALL SELECT 'top', CAST(4 + (SELECT count(*) FROM t) AS INTEGER), '|-------------|-----------|'
+  UNION ALL SELECT 'lowest', 1, '|----------------|--------------|'
+  UNION ALL SELECT 'lowest', 2, '| Lowest Student | Lowest Score |'
+  UNION ALL SELECT 'lowest', 3, '|----------------|--------------|'
+  UNION ALL SELECT 'lowest', 4, printf('| %-14s | %-12d |', coalesce(name, ''), CAST(trunc(total) AS BIGINT)) FROM l
+  UNION ALL SELECT 'lowest', CAST(4 + (SELECT count(*) FROM l) AS INTEGER), '|----------------|--------------|')
+SELECT section, CAST(line_no AS INTEGER) AS line_no, line FROM rows
+"""

@@ -14,6 +14,7 @@ CASES = [
     (G.gradebook_extremes, G.GRADEBOOK_EXTREMES_SQL),
     (G.gradebook_status_counts, G.GRADEBOOK_STATUS_COUNTS_SQL),
     (G.gradebook_course_profile, G.GRADEBOOK_COURSE_PROFILE_SQL),
+    (G.gradebook_report, G.GRADEBOOK_REPORT_SQL),
     (A.account_records, A.ACCOUNT_RECORDS_SQL),
     (A.shell_user_counts, A.SHELL_USER_COUNTS_SQL),
     (A.account_shells_per_host, A.ACCOUNT_SHELLS_PER_HOST_SQL),
