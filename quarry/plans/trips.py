@@ -386,8 +386,7 @@ def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     this profile.
     """
     t = trips(spark, tables_dir)
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp"))
-             - F.unix_micros(F.col("dropoff_at").cast("timestamp"))) / 3.6e9
+    delay = F.timestamp_diff("MICROSECOND", F.col("dropoff_at"), F.col("received_at")) / 3.6e9
     t = t.select(_day(), delay.alias("_h"))
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.count(F.when((F.col("_h") >= 0) & (F.col("_h") <= h), 1)).alias(name) for name, h in DELAY_BUCKETS]
