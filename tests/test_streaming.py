@@ -140,3 +140,19 @@ def test_wine_archives_profiled_once_from_landed_zips(spark, odd_dir, scratch):
     assert got.select(*expected.columns).exceptAll(expected).count() == 0
     SF.archive_profile_stream(read_zip_members(spark, land, root=land, stream=True), f"{scratch}/o", f"{scratch}/ck")
     assert log.read(spark).count() == expected.count()
+
+
+def test_state_tables_read_each_batch_once_after_replays(spark, scratch):
+    from quarry.streaming.state import BatchLog, VersionedTable
+    table = VersionedTable(f"{scratch}/t", "k long, n long")
+    table.write(spark.createDataFrame([(1, 1)], "k long, n long"), 0)
+    table.write(spark.createDataFrame([(1, 2)], "k long, n long"), 1)
+    table.write(spark.createDataFrame([(1, 2)], "k long, n long"), 1)  # batch 1 replayed after a failure
+    spark.createDataFrame([(9, 9)], "k long, n long").write.parquet(f"{scratch}/t/id=2-partial")  # never logged
+    assert table.latest_version(spark) == 1
+    assert [tuple(r) for r in table.read(spark).collect()] == [(1, 2)]
+    assert [tuple(r) for r in table.read(spark, before=1).collect()] == [(1, 1)]
+    log = BatchLog(f"{scratch}/l")
+    for batch in (0, 1, 1):
+        log.write(spark.createDataFrame([(batch,)], "v long"), batch)
+    assert sorted(r["v"] for r in log.read(spark).collect()) == [0, 1]
