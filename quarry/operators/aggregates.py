@@ -196,7 +196,7 @@ def number_rows(df: DataFrame, order_col: str, line_col: str = "line_no",
         cuts = sorted(set(df.approxQuantile(order_col, [i / blocks for i in range(1, blocks)], 0.5 / blocks)))
     if cuts:
         bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_ord",
-                              outputCol="_block").transform(
+                              outputCol="_block", handleInvalid="keep").transform(
             df.withColumn("_ord", F.col(order_col).cast("double")))
     else:
         bucketed = df.withColumn("_ord", F.lit(None)).withColumn("_block", F.lit(0.0))

@@ -67,8 +67,16 @@ def top_k_on_day(df: DataFrame, ts: str, key: str, day, k: int = 3,
 
 
 def top_k_per_day(df: DataFrame, ts: str, key: str, k: int = 3, day_col: str = "day",
-                  count_col: str = "n") -> DataFrame:
-    """For every calendar day that occurs, the k most frequent keys: ``(day, rank, key, n)``."""
+                  count_col: str = "n", days=None) -> DataFrame:
+    """For every calendar day that occurs (or only ``days``), the k most frequent keys:
+    ``(day, rank, key, n)``. Selected days reach the scan as timestamp ranges, and one scan
+    serves all of them."""
+    if days:
+        cond = None
+        for d in days:
+            term = day_range(ts, d)
+            cond = term if cond is None else cond | term
+        df = df.where(cond)
     counts = value_counts(df.withColumn(day_col, F.to_date(ts)), [day_col, key], count_col)
     return top_k(counts, key, k, count_col, partition_by=[day_col]).select(
         day_col, F.col("rank").cast("int").alias("rank"), key, count_col)

@@ -85,3 +85,12 @@ def test_keyed_split_is_disjoint_and_complete(spark):
     assert train.count() + test.count() == 5000
     assert train.join(test, "k").count() == 0
     assert abs(test.count() / 5000 - 0.2) < 0.03
+
+
+def test_top_k_for_selected_days_in_one_scan(spark, small_dir):
+    from quarry.operators.frequency import top_k_per_day
+    from quarry.plans.trips import trips
+    t = trips(spark, small_dir)
+    got = top_k_per_day(t, "pickup_at", "pulocationid", 3, days=["2026-03-02", "2026-03-10"])
+    assert {r["day"].isoformat() for r in got.collect()} == {"2026-03-02", "2026-03-10"}
+    assert got._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
