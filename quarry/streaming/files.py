@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.aggregates import latest_per_key
 from quarry.plans.gradebook import score_lines
 from quarry.plans.trip_files import csv_tip_frequency
 from quarry.plans.wine import PROFILE_COLUMNS, archive_profiles
 from quarry.session import run_dir
 from quarry.sources.tables import GRADE_LINES_SCHEMA, TRIP_LINES_SCHEMA, WINE_LINES_SCHEMA
-from quarry.streaming.state import BatchLog, VersionedTable, run_available
+from quarry.streaming.state import BatchLog, UpsertTable, VersionedTable, run_available
 
 
 def table_lines_stream(spark: SparkSession, tables_dir: str, name: str, schema,
@@ -63,18 +62,14 @@ SCORECARD_STATE = ("student_id long, file string, line_no int, name string, n_sc
                    "average double, status string")
 
 
-def scorecard_stream(lines: DataFrame, out_dir: str, checkpoint: str):
+def scorecard_stream(lines: DataFrame, out_dir: str, checkpoint: str, compact_every: int = 8):
     """Upserts each batch's students into the scorecard table; the line that is later by
     (file, line number) wins, within a batch and across batches."""
-    table = VersionedTable(f"{out_dir}/scorecard", SCORECARD_STATE)
+    columns = ["student_id", "file", "line_no", "name", "n_scores", "total", "average", "status"]
+    table = UpsertTable(f"{out_dir}/scorecard", "student_id", ["file", "line_no"], columns, compact_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        scored = score_lines(batch).select("student_id", "file", "line_no", "name", "n_scores", "total",
-                                           "average", "status")
-        prev = table.read(spark, before=batch_id)
-        rows = scored if prev is None else prev.unionByName(scored)
-        table.write(latest_per_key(rows, "student_id", ["file", "line_no"]), batch_id)
+        table.apply(score_lines(batch).select(*columns), batch_id)
 
     run_available(lines, process, checkpoint)
     return table

@@ -108,3 +108,53 @@ def run_available(stream: DataFrame, process, checkpoint: str, name: str | None
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+class UpsertTable:
+    """A keyed table kept current by a stream of upserts, merged on read.
+
+    Each micro-batch writes only its own rows, reduced to the newest per
+    key, to a change log; every ``compact_every`` batches the pending
+    changes are folded into a new snapshot. Reading merges the newest
+    snapshot with the changes logged after it, so a batch costs a write of
+    its own size and a full rewrite happens once per compaction, not once
+    per batch. All writes are replay-safe (see ``VersionedTable`` and
+    ``BatchLog``); a newer ordering value always wins, an older or equal one
+    never replaces it.
+    """
+
+    def __init__(self, path: str, keys, order_by, columns, compact_every: int = 8):
+        self.path = path.rstrip("/")
+        self.keys = [keys] if isinstance(keys, str) else list(keys)
+        self.order_by = [order_by] if isinstance(order_by, str) else list(order_by)
+        self.columns = list(columns)
+        self.compact_every = max(1, compact_every)
+        self.snapshots = VersionedTable(f"{self.path}/snapshots")
+        self.changes = BatchLog(f"{self.path}/changes")
+
+    def _latest(self, df: DataFrame) -> DataFrame:
+        from quarry.operators.aggregates import latest_per_key
+        return latest_per_key(df.select(*self.columns), self.keys, self.order_by)
+
+    def _pending(self, spark: SparkSession, after: int | None, upto: int | None = None) -> DataFrame | None:
+        folders = [f for i, f in self.changes._folders(spark, upto) if after is None or i > after]
+        return spark.read.parquet(*folders).select(*self.columns) if folders else None
+
+    def _merged(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
+        snap_version = self.snapshots.latest_version(spark, None if upto is None else upto + 1)
+        base = self.snapshots.read(spark, None if upto is None else upto + 1)
+        pending = self._pending(spark, snap_version, upto)
+        if pending is None:
+            return base
+        rows = pending if base is None else base.select(*self.columns).unionByName(pending)
+        return self._latest(rows)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Logs the batch's newest row per key, and compacts on every ``compact_every``-th batch."""
+        self.changes.write(self._latest(batch), batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.snapshots.write(self._merged(batch.sparkSession, batch_id), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        """The current table: newest snapshot merged with the changes logged after it."""
+        return self._merged(spark)

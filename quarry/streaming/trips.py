@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.frequency import top_k
-from quarry.plans.trips import latest_trips
 from quarry.session import run_dir
 from quarry.sources.tables import TRIPS_SCHEMA
-from quarry.streaming.state import BatchLog, VersionedTable, run_available
+from quarry.streaming.state import BatchLog, UpsertTable, VersionedTable, run_available
 
 ACTIVITY_START = "2026-03-01 00:00:00"
 ACTIVITY_END = "2026-04-01 00:00:00"
@@ -40,22 +39,15 @@ def _ts(text: str):
     return F.expr(f"TIMESTAMP_NTZ '{text}'")
 
 
-def upsert_latest_trips(stream: DataFrame, target: str, checkpoint: str):
+def upsert_latest_trips(stream: DataFrame, target: str, checkpoint: str, compact_every: int = 8):
     """Keeps ``target`` holding the latest received version of every trip.
 
-    Each batch is reduced to its latest row per trip_id and merged with the
-    previous version of the table; an older or equal version never replaces
-    a newer one.
+    Each batch logs its own latest row per trip_id; snapshots fold the log in
+    every ``compact_every`` batches, and reads merge the snapshot with the
+    pending batches. An older or equal version never replaces a newer one.
     """
-    table = VersionedTable(target, TRIPS_SCHEMA)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = table.read(spark, before=batch_id)
-        rows = batch if prev is None else prev.unionByName(batch)
-        table.write(latest_trips(rows), batch_id)
-
-    run_available(stream, merge, checkpoint)
+    table = UpsertTable(target, "trip_id", "received_at", TRIPS_SCHEMA.fieldNames(), compact_every)
+    run_available(stream, table.apply, checkpoint)
     return table
 
 

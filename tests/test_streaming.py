@@ -35,12 +35,13 @@ def test_trip_upsert_survives_restart(spark, small_dir, scratch):
     for f in files[:3]:
         os.link(f, f"{landing}/{os.path.basename(f)}")
     stream = ST.trip_stream(spark, landing, max_files_per_trigger=1)
-    ST.upsert_latest_trips(stream, f"{scratch}/out", f"{scratch}/ck")
+    ST.upsert_latest_trips(stream, f"{scratch}/out", f"{scratch}/ck", compact_every=2)
     for f in files[3:]:
         os.link(f, f"{landing}/{os.path.basename(f)}")
-    table = ST.upsert_latest_trips(ST.trip_stream(spark, landing, max_files_per_trigger=2),
-                                   f"{scratch}/out", f"{scratch}/ck")
-    assert table.latest_version(spark) >= 4
+    table = ST.upsert_latest_trips(ST.trip_stream(spark, landing, max_files_per_trigger=1),
+                                   f"{scratch}/out", f"{scratch}/ck", compact_every=2)
+    assert table.snapshots.latest_version(spark) == 5
+    assert len(table.changes._folders(spark)) == 6
     final = table.read(spark)
     expected = latest_trips(trips(spark, small_dir))
     assert final.count() == expected.count()
