@@ -61,21 +61,24 @@ class _Logged:
 class VersionedTable(_Logged):
     """A table rewritten as a new version by each micro-batch."""
 
-    def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
+    def latest(self, spark: SparkSession, before: int | None = None) -> tuple[int, str] | None:
+        """``(version, folder)`` of the newest version older than ``before``, in one small query."""
         log = self._log(spark)
         if log is None:
             return None
         if before is not None:
             log = log.where(F.col("id") < before)
-        return log.agg(F.max("id")).first()[0]
+        row = log.orderBy(F.col("id").desc(), F.col("folder").desc()).limit(1).collect()
+        return (row[0]["id"], row[0]["folder"]) if row else None
+
+    def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
+        found = self.latest(spark, before)
+        return None if found is None else found[0]
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The newest version (older than ``before`` when given), or None before the first write."""
-        v = self.latest_version(spark, before)
-        if v is None:
-            return None
-        folder = dict(self._folders(spark, v))[v]
-        return _read_or_none(spark, folder, self.schema)
+        found = self.latest(spark, before)
+        return None if found is None else _read_or_none(spark, found[1], self.schema)
 
     def write(self, df: DataFrame, version: int) -> None:
         self._write(df, version)
@@ -141,8 +144,9 @@ class UpsertTable:
         return spark.read.parquet(*folders).select(*self.columns) if folders else None
 
     def _merged(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
-        snap_version = self.snapshots.latest_version(spark, None if upto is None else upto + 1)
-        base = self.snapshots.read(spark, None if upto is None else upto + 1)
+        found = self.snapshots.latest(spark, None if upto is None else upto + 1)
+        snap_version = None if found is None else found[0]
+        base = None if found is None else _read_or_none(spark, found[1])
         pending = self._pending(spark, snap_version, upto)
         if pending is None:
             return base
