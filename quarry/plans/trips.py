@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.rows import expand_multiples, smaller_of
-from quarry.operators.aggregates import (approx_quantiles, exact_quantiles, latest_per_key,
-                                         moments)
+from quarry.operators.aggregates import approx_quantiles, exact_quantiles, latest_per_key
 from quarry.operators.frequency import (rank_rows, sort_counts, top_k, top_k_on_day,
                                         top_k_per_day, value_counts)
 from quarry.operators.sampling import keyed_split

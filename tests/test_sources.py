@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import time
 
-from quarry.functions.text import field, field_count, leading_number, parse_decimal, strip_quotes
+from quarry.functions.text import (field, field_count, leading_number, parse_decimal, strip_quotes,
+                                   timestamp_text)
 from quarry.sources.files import (latest_file, list_files, read_headerless_csv, read_line_range, read_lines,
                                   read_records)
 from pyspark.sql import functions as F
@@ -86,3 +87,11 @@ def test_read_lines_many_small_files_share_partitions(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == sorted(expected)
+
+
+def test_timestamp_text_is_strict(spark):
+    import datetime as dt
+    df = spark.createDataFrame([("2026-03-02 10:00:00",), ("2026-03-02T10:00:00",), ("2026-02-30 10:00:00",),
+                                ("2026-3-2 1:2:3",), ("",)], "t string")
+    got = [r[0] for r in df.select(timestamp_text("t")).collect()]
+    assert got == [dt.datetime(2026, 3, 2, 10), dt.datetime(2026, 3, 2, 10), None, None, None]
