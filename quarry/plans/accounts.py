@@ -17,6 +17,7 @@ from quarry.sources.tables import ACCOUNT_LINES_SCHEMA, read_table
 
 
 def account_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The collected account lines, read with their declared schema."""
     return read_table(spark, tables_dir, "account_lines", ACCOUNT_LINES_SCHEMA)
 
 

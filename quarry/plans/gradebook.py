@@ -35,6 +35,7 @@ LOW_ROW = "| %-14s | %-12d |"
 
 
 def grade_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw gradebook lines, read with their declared schema."""
     return read_table(spark, tables_dir, "grade_lines", GRADE_LINES_SCHEMA)
 
 

@@ -39,6 +39,7 @@ PROFILE_COLUMNS = ["archive", "member", "idx", "feature", "is_numeric", "n", "mi
 
 
 def wine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The member lines of the delivered wine archives, read with their declared schema."""
     return read_table(spark, tables_dir, "wine_lines", WINE_LINES_SCHEMA)
 
 
