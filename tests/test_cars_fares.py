@@ -109,3 +109,10 @@ def test_fare_study_laws_and_reload(spark, small_dir, scratch):
     save_model(study["model"], f"{scratch}/model")
     again = predict(load_model(f"{scratch}/model"), study["rows"].where("side = 'test'"), keep=["trip_id", "received_at"])
     assert again.exceptAll(direct).count() == 0
+
+
+def test_crosstab_values_with_dots_and_backticks(spark):
+    from quarry.operators.distributions import normalized_crosstab
+    df = spark.createDataFrame([("a.b", "x`y"), ("a.b", "z.w"), ("c", "x`y")], "r string, c string")
+    got = {(r["r"], r["c"]): (r["n"], r["share"]) for r in normalized_crosstab(df, "r", "c").collect()}
+    assert got == {("a.b", "x`y"): (1, 0.5), ("a.b", "z.w"): (1, 0.5), ("c", "x`y"): (1, 1.0), ("c", "z.w"): (0, 0.0)}
