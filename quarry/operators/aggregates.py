@@ -178,33 +178,37 @@ def exact_quantiles(df: DataFrame, keys, value: str, probs, names, accuracy: int
                       F.col("_max").alias("max"))
 
 
+def global_row_number(df: DataFrame, order_by, col: str = "rank", small_limit: int = 1_000_000,
+                      rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Consecutive 1-based numbers over the whole table in the order of ``order_by``.
+
+    A table of at most ``small_limit`` rows (checked) is numbered by one
+    ordered window. A larger one is range-partitioned on the order and
+    sorted within each partition; ``monotonically_increasing_id`` is
+    consecutive inside a partition, so a row's number is its partition's
+    offset (a running sum over one row per partition, broadcast) plus its
+    position there. No task ever holds more than one range partition.
+    """
+    order = [F.col(o) if isinstance(o, str) else o for o in order_by]
+    if df.limit(small_limit + 1).count() <= small_limit:
+        return df.withColumn(col, F.row_number().over(Window.orderBy(*order)))
+    parts = max(1, math.ceil(df.count() / rows_per_partition))
+    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_seq", F.monotonically_increasing_id())
+              .cache())
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"), F.min("_seq").alias("_first"))
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (ranged.join(F.broadcast(offsets.drop("_size")), "_pid")
+            .withColumn(col, F.col("_offset") + (F.col("_seq") - F.col("_first")) + 1)
+            .drop("_pid", "_seq", "_first", "_offset"))
+
+
 def number_rows(df: DataFrame, order_col: str, line_col: str = "line_no",
                 rows_per_block: int = 1_000_000, count: int | None = None) -> DataFrame:
-    """Consecutive 1-based numbers in the order of a numeric column, without a single-task sort.
-
-    Rows are cut into value blocks at approximate quantiles, each block is
-    numbered by its own window, and the block offsets (one row per block)
-    come from a small running sum. Ties on ``order_col`` must not straddle
-    blocks, which holds for a unique column.
-    """
-    from pyspark.ml.feature import Bucketizer
-
-    n = df.count() if count is None else count
-    blocks = max(1, math.ceil(n / rows_per_block))
-    cuts = []
-    if blocks > 1:
-        cuts = sorted(set(df.approxQuantile(order_col, [i / blocks for i in range(1, blocks)], 0.5 / blocks)))
-    if cuts:
-        bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_ord",
-                              outputCol="_block", handleInvalid="keep").transform(
-            df.withColumn("_ord", F.col(order_col).cast("double")))
-    else:
-        bucketed = df.withColumn("_ord", F.lit(None)).withColumn("_block", F.lit(0.0))
-    sizes = bucketed.groupBy("_block").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_size").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)))
-    offsets = offsets.select("_block", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    w = Window.partitionBy("_block").orderBy(order_col)
-    return (bucketed.join(F.broadcast(offsets), "_block")
-            .withColumn(line_col, (F.col("_offset") + F.row_number().over(w)).cast("int"))
-            .drop("_ord", "_block", "_offset"))
+    """Consecutive 1-based numbers in the order of a column, without a single-task sort for
+    large tables (see ``global_row_number``)."""
+    small = rows_per_block if count is None or count > rows_per_block else count
+    out = global_row_number(df, [order_col], line_col, small_limit=small, rows_per_partition=rows_per_block)
+    return out.withColumn(line_col, F.col(line_col).cast("int"))

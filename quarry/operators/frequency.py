@@ -33,7 +33,14 @@ def _order(order_by):
 
 def rank_rows(df: DataFrame, order_by, partition_by=(), k: int | None = None,
               rank_col: str = "rank") -> DataFrame:
-    """1-based ``row_number`` within each partition; keeps the first k when k is given."""
+    """1-based ``row_number`` within each partition; keeps the first k when k is given.
+
+    A whole-table ranking without k is numbered by ``global_row_number``,
+    which switches to range partitions beyond a checked size.
+    """
+    if not partition_by and k is None:
+        from quarry.operators.aggregates import global_row_number
+        return global_row_number(df, _order(order_by), rank_col)
     w = Window.orderBy(*_order(order_by))
     if partition_by:
         w = Window.partitionBy(*partition_by).orderBy(*_order(order_by))

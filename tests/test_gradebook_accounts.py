@@ -112,3 +112,15 @@ def test_account_lines_ragged_and_comments(spark):
     assert rec[("h2", 1)]["uid"] is None and rec[("h1", 4)]["n_fields"] == 7
     counts = {r["shell"]: r["users"] for r in A.shell_counts(lines).collect()}
     assert counts == {"/bin/bash": 1, "": 1, "/usr/bin/bash": 1}
+
+
+def test_global_row_number_over_range_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.aggregates import global_row_number
+    df = spark.range(0, 20000).select((F.col("id") % 97).alias("n"), F.col("id").alias("k"))
+    got = global_row_number(df, [F.col("n").desc(), F.col("k").asc()], small_limit=10, rows_per_partition=1500)
+    rows = got.collect()
+    expected = sorted(((r["n"], r["k"]) for r in rows), key=lambda t: (-t[0], t[1]))
+    assert [(r["n"], r["k"]) for r in sorted(rows, key=lambda r: r["rank"])] == expected
+    assert sorted(r["rank"] for r in rows) == list(range(1, 20001))
