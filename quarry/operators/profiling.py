@@ -121,8 +121,8 @@ def profile_lines(lines: DataFrame, group_cols, sep: str = ";") -> DataFrame:
 
 def feature_index(df: DataFrame) -> DataFrame:
     """The numbered column list of a DataFrame: ``idx`` from 1 and ``feature``."""
-    spark = df.sparkSession
-    return spark.createDataFrame([(i, c) for i, c in enumerate(df.columns, start=1)], "idx int, feature string")
+    from quarry.session import small_table
+    return small_table(df.sparkSession, list(enumerate(df.columns, start=1)), "idx int, feature string")
 
 
 def detect_numeric(df: DataFrame, mode: str = "all_rows", order_by=None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.rows import printf, row_average, row_total, threshold_label, truncated_long
 from quarry.functions.text import decimal_regex, leading_number, parse_long, split_fields
 from quarry.operators.aggregates import extreme_rows, latest_per_key, moments, number_rows
-from quarry.session import run_dir
+from quarry.session import run_dir, small_table
 from quarry.sources.tables import GRADE_LINES_SCHEMA, read_table
 
 PASS_MARK = 70.0
@@ -160,7 +160,7 @@ def report_lines(card: DataFrame, extremes_df: DataFrame) -> DataFrame:
             body.append((4, row % (r["name"] or "", int(r["total"]))))
         body.append((len(body) + 1, rule))
         fixed += _frame(section, body)
-    frame = spark.createDataFrame(fixed, "section string, line_no int, line string")
+    frame = small_table(spark, fixed, "section string, line_no int, line string")
     return frame.unionByName(rows)
 
 

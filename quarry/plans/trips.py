@@ -166,11 +166,11 @@ def dedupe_trips_latest(spark: SparkSession, tables_dir: str, out_path: str | No
     (nothing is deleted); by default a fresh folder under the session's
     shared folder is used.
     """
-    from quarry.sources.sinks import read_current, write_table
+    from quarry.sources.sinks import write_table
 
     target = out_path or run_dir(spark, "latest_trips")
-    write_table(latest_trips(trips(spark, tables_dir)), target)
-    return read_current(spark, target, schema=TRIPS_SCHEMA)
+    version = write_table(latest_trips(trips(spark, tables_dir)), target)
+    return spark.read.schema(TRIPS_SCHEMA).parquet(version)
 
 
 DEDUPE_TRIPS_LATEST_SQL = """

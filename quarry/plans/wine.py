@@ -20,7 +20,7 @@ from quarry.functions.text import decimal_regex
 from quarry.operators.frequency import rank_rows
 from quarry.operators.profiling import (cell_stats, data_cells, first_row_numeric, header_names,
                                         profile_lines)
-from quarry.session import run_dir
+from quarry.session import run_dir, small_table
 from quarry.sources.tables import WINE_LINES_SCHEMA, read_table
 
 MEMBER_KEYS = ["archive", "member"]
@@ -344,7 +344,7 @@ def append_new_profiles(lines: DataFrame, out_dir: str, marker=None) -> str | No
     profiles.write.parquet(f"{root}/run={run}/profiles")
     profile_report(profiles).write.parquet(f"{root}/run={run}/report")
     next_marker = newest.isoformat(sep=" ")
-    spark.createDataFrame([(run, next_marker)], "run string, marker string").coalesce(1) \
+    small_table(spark, [(run, next_marker)], "run string, marker string").coalesce(1) \
         .write.mode("append").parquet(f"{root}/{RUNS_LOG}")
     profiles.unpersist()
     return next_marker

@@ -52,3 +52,39 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/quarry-runs/{name}/{uuid.uuid4().hex}"
+
+
+def _columns(schema) -> list[tuple[str, str]]:
+    from pyspark.sql import types as T
+
+    if isinstance(schema, T.StructType):
+        return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    out = []
+    for part in schema.split(","):
+        name, kind = part.strip().split(" ", 1)
+        out.append((name.strip("`"), kind.strip()))
+    return out
+
+
+def small_table(spark: SparkSession, rows, schema):
+    """A handful of literal rows as a DataFrame built on the JVM side.
+
+    Unlike ``createDataFrame`` on a Python list, this starts no Python
+    worker; dates and timestamps go through ISO text, so no time zone is
+    applied. ``schema`` is a ``StructType`` or ``"name type, ..."`` text.
+    """
+    import datetime as _dt
+
+    from pyspark.sql import functions as F
+
+    cols = _columns(schema)
+
+    def lit(value, kind):
+        if isinstance(value, (_dt.datetime, _dt.date)):
+            value = value.isoformat(sep=" ") if isinstance(value, _dt.datetime) else value.isoformat()
+        return F.lit(value).cast(kind)
+
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(k).alias(n) for n, k in cols])
+    structs = [F.struct(*[lit(v, k).alias(n) for v, (n, k) in zip(row, cols)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.plans.gradebook import score_lines
 from quarry.plans.trip_files import csv_tip_frequency
 from quarry.plans.wine import PROFILE_COLUMNS, archive_profiles
-from quarry.session import run_dir
+from quarry.session import run_dir, small_table
 from quarry.sources.tables import GRADE_LINES_SCHEMA, TRIP_LINES_SCHEMA, WINE_LINES_SCHEMA
 from quarry.streaming.state import BatchLog, UpsertTable, VersionedTable, run_available
 
@@ -55,7 +55,7 @@ def stream_tip_frequency_lines(spark: SparkSession, tables_dir: str, out_dir: st
     src = table_lines_stream(spark, tables_dir, "trip_lines", TRIP_LINES_SCHEMA)
     table = tip_frequency_stream(src, base, f"{base}/checkpoint")
     out = table.read(spark)
-    return out if out is not None else spark.createDataFrame([], "tip_text string, n long")
+    return out if out is not None else small_table(spark, [], "tip_text string, n long")
 
 
 SCORECARD_STATE = ("student_id long, file string, line_no int, name string, n_scores int, total double, "
@@ -82,8 +82,8 @@ def stream_gradebook_scorecard(spark: SparkSession, tables_dir: str, out_dir: st
     table = scorecard_stream(src, base, f"{base}/checkpoint")
     out = table.read(spark)
     cols = ["student_id", "name", "n_scores", "total", "average", "status"]
-    return out.select(*cols) if out is not None else spark.createDataFrame(
-        [], "student_id long, name string, n_scores int, total double, average double, status string")
+    return out.select(*cols) if out is not None else small_table(
+        spark, [], "student_id long, name string, n_scores int, total double, average double, status string")
 
 
 def archive_profile_stream(lines: DataFrame, out_dir: str, checkpoint: str):
@@ -110,5 +110,5 @@ def stream_wine_archive_profiles(spark: SparkSession, tables_dir: str, out_dir:
     src = table_lines_stream(spark, tables_dir, "wine_lines", WINE_LINES_SCHEMA)
     out = archive_profile_stream(src, base, f"{base}/checkpoint").read(spark)
     if out is None:
-        return archive_profiles(spark.createDataFrame([], WINE_LINES_SCHEMA))
+        return archive_profiles(small_table(spark, [], WINE_LINES_SCHEMA))
     return out.select(*PROFILE_COLUMNS)

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from quarry.session import small_table
+
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
@@ -44,7 +46,7 @@ class _Logged:
     def _write(self, df: DataFrame, ident: int) -> None:
         folder = f"{self.path}/id={ident}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(folder)
-        df.sparkSession.createDataFrame([(ident, folder)], "id long, folder string").coalesce(1) \
+        small_table(df.sparkSession, [(ident, folder)], "id long, folder string").coalesce(1) \
             .write.mode("append").parquet(f"{self.path}/_log")
 
     def _folders(self, spark: SparkSession, upto: int | None = None) -> list[tuple[int, str]]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.frequency import top_k
-from quarry.session import run_dir
+from quarry.session import run_dir, small_table
 from quarry.sources.tables import TRIPS_SCHEMA
 from quarry.streaming.state import BatchLog, UpsertTable, VersionedTable, run_available
 
@@ -104,9 +104,9 @@ def count_pickups_by_day_zone(stream: DataFrame, out_dir: str, checkpoint: str,
             counts.write(merged, batch_id)
             before = _progress(progress, spark, batch_id)
             seen = max([t for t in (before, summary["m"]) if t is not None], default=None)
-            progress.write(spark.createDataFrame([(seen,)], "max_received timestamp_ntz"), batch_id)
-            metrics.write(spark.createDataFrame(
-                [(batch_id, summary["outside"], summary["late"], summary["counted"])],
+            progress.write(small_table(spark, [(seen,)], "max_received timestamp_ntz"), batch_id)
+            metrics.write(small_table(
+                spark, [(batch_id, summary["outside"], summary["late"], summary["counted"])],
                 "batch_id long, outside_window long, late long, counted long"), batch_id)
             if seen is not None:
                 closes = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 3 DAYS")
@@ -141,7 +141,7 @@ def stream_top_zones_per_day(spark: SparkSession, tables_dir: str, k: int = 3,
     cols = ["day", "rank", "pulocationid", "n"]
     final = counts.read(spark)
     if final is None:
-        return spark.createDataFrame([], "day date, rank int, pulocationid int, n long")
+        return small_table(spark, [], "day date, rank int, pulocationid int, n long")
     open_days = final if emitted is None else final.join(emitted.select("day").distinct(), "day", "left_anti")
     still_open = top_k(open_days, "pulocationid", k, partition_by=["day"]).select(
         "day", F.col("rank").cast("int").alias("rank"), "pulocationid", "n")
@@ -172,7 +172,7 @@ def count_hourly_pickups(stream: DataFrame, out_dir: str, checkpoint: str):
         before = _progress(progress, spark, batch_id)
         m = batch.agg(F.max("received_at")).first()[0]
         seen = max([t for t in (before, m) if t is not None], default=None)
-        progress.write(spark.createDataFrame([(seen,)], "max_received timestamp_ntz"), batch_id)
+        progress.write(small_table(spark, [(seen,)], "max_received timestamp_ntz"), batch_id)
         if seen is not None:
             closes = F.col("window_start") + F.expr("INTERVAL 7 HOURS")
             cond = closes <= F.lit(seen).cast("timestamp_ntz")
@@ -195,7 +195,7 @@ def stream_hourly_pickups(spark: SparkSession, tables_dir: str, out_dir: str | N
     state, _ = count_hourly_pickups(table_stream(spark, tables_dir), base, f"{base}/checkpoint")
     final = state.read(spark)
     if final is None:
-        return spark.createDataFrame([], "window_start timestamp_ntz, n long, riders double")
+        return small_table(spark, [], "window_start timestamp_ntz, n long, riders double")
     return _hourly_output(final)
 
 
