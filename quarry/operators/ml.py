@@ -46,6 +46,12 @@ def fit_tree_classifier(train: DataFrame, features, label: str, seed: int = 42,
     A NULL or unseen category is a category of its own. The decoder uses the
     fitted label indexer's own label order, so predicted names always match
     the codes the tree learned.
+
+    Because every feature is categorical, the indexed training rows are first
+    reduced to one row per distinct (feature codes, class) with its row count
+    as instance weight. A tree's split statistics are weighted class counts,
+    so the fitted tree is the one the raw rows give, while the per-level
+    passes run over a few combinations instead of every row.
     """
     features = list(features)
     data = train.where(F.col(label).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -55,13 +61,29 @@ def fit_tree_classifier(train: DataFrame, features, label: str, seed: int = 42,
                                     stringOrderType="frequencyDesc").fit(data)
         assembler = VectorAssembler(inputCols=[f"{c}_idx" for c in features], outputCol="_features")
         bins = max([32] + [len(v) + 1 for v in feat_labels.values()])
-        prepared = assembler.transform(label_model.transform(feat_model.transform(data)))
-        tree = DecisionTreeClassifier(featuresCol="_features", labelCol="_label_idx",
+        indexed = label_model.transform(feat_model.transform(data))
+        cells = (indexed.groupBy(*[f"{c}_idx" for c in features], "_label_idx")
+                 .agg(F.count(F.lit(1)).cast("double").alias("_weight")))
+        # keep the indexers' nominal metadata on the grouped columns
+        cells = cells.select(*[F.col(f"{c}_idx").alias(f"{c}_idx", metadata=indexed.schema[f"{c}_idx"].metadata)
+                               for c in features],
+                             F.col("_label_idx").alias("_label_idx", metadata=indexed.schema["_label_idx"].metadata),
+                             "_weight").cache()
+        cached = cells
+        combos = cells.count()
+        if combos < bins:
+            # MLlib caps bins by the row count; splitting each row's weight over r rows keeps
+            # every weighted class count, hence the tree, unchanged.
+            r = -(-bins // max(combos, 1))
+            cells = (cells.withColumn("_part", F.explode(F.sequence(F.lit(1), F.lit(r))))
+                     .withColumn("_weight", F.col("_weight") / r).drop("_part"))
+        tree = DecisionTreeClassifier(featuresCol="_features", labelCol="_label_idx", weightCol="_weight",
                                       predictionCol="_prediction", probabilityCol="_probability",
                                       rawPredictionCol="_raw", maxDepth=max_depth, maxBins=bins,
-                                      seed=seed).fit(prepared)
+                                      seed=seed).fit(assembler.transform(cells))
         decoder = IndexToString(inputCol="_prediction", outputCol=predicted_col,
                                 labels=list(label_model.labels))
+        cached.unpersist()
         return PipelineModel(stages=[feat_model, assembler, tree, decoder])
     finally:
         data.unpersist()

@@ -116,3 +116,22 @@ def test_crosstab_values_with_dots_and_backticks(spark):
     df = spark.createDataFrame([("a.b", "x`y"), ("a.b", "z.w"), ("c", "x`y")], "r string, c string")
     got = {(r["r"], r["c"]): (r["n"], r["share"]) for r in normalized_crosstab(df, "r", "c").collect()}
     assert got == {("a.b", "x`y"): (1, 0.5), ("a.b", "z.w"): (1, 0.5), ("c", "x`y"): (1, 1.0), ("c", "z.w"): (0, 0.0)}
+
+
+def test_weighted_fit_predicts_like_a_per_row_fit(spark, small_dir):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+
+    data = C.car_ratings(spark, small_dir).where("class IS NOT NULL")
+    features = ["doors", "persons", "lug_boot", "safety"]
+    ours = predict(fit_tree_classifier(data, features, "class"), data).select("rating_id", "predicted_class")
+    per_row = Pipeline(stages=[
+        StringIndexer(inputCols=features, outputCols=[f"{c}_i" for c in features], handleInvalid="keep"),
+        StringIndexer(inputCol="class", outputCol="y"),
+        VectorAssembler(inputCols=[f"{c}_i" for c in features], outputCol="x"),
+        DecisionTreeClassifier(featuresCol="x", labelCol="y", maxDepth=5, seed=42)]).fit(data)
+    labels = per_row.stages[1].labels
+    plain = per_row.transform(data).select("rating_id", F.element_at(
+        F.array(*[F.lit(v) for v in labels]), (F.col("prediction") + 1).cast("int")).alias("predicted_class"))
+    assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
