@@ -66,6 +66,7 @@ def test_golden_gradebook_report(spark):
 
 
 def test_blank_and_junk_scores_count_as_zero_and_later_line_wins(spark):
+    # Made-up gradebook lines with deliberately junk scores.
     lines = _lines(spark, ["StudentID,Name,A,B,C", "1,Ann,90,,60", "2,Bo", "1,Ann,300", "2,Bo,85abc,W",
                            "3,Cy,69.9996"])
     card = {r["student_id"]: r for r in G.scorecard(lines).collect()}
@@ -103,6 +104,7 @@ def test_report_written_in_order(spark, scratch):
 
 
 def test_account_lines_ragged_and_comments(spark):
+    # Account-file lines made up for the test (no real accounts or hosts).
     rows = [("h1", 1, "# comment"), ("h1", 2, ""), ("h1", 3, "a:x:1:1:A, Room 1:/home/a:/bin/bash  "),
             ("h1", 4, "b:x:2:2::/home/b:"), ("h1", 5, "c:x:3:3:C:/home/c"), ("h2", 1, "d:x:zz:4:D:/d:/usr/bin/bash")]
     lines = spark.createDataFrame(rows, "host string, line_no int, line string")

@@ -41,6 +41,7 @@ T2 = dt.datetime(2026, 3, 20)
 
 
 def test_report_layout_and_numeric_rules(spark):
+    # Made-up lab member lines with deliberately malformed values.
     lines = _members(spark, {
         ("a.zip", T1, "x.csv"): ['"fixed acidity";"pH";"batch code";"long column name here"',
                                  "2;-1;B7;1.2.3", "4;3;B8;", "4;NA;B9;", "", "4;1e1;C1;"],
