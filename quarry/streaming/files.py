@@ -112,3 +112,46 @@ def stream_wine_archive_profiles(spark: SparkSession, tables_dir: str, out_dir:
     if out is None:
         return archive_profiles(small_table(spark, [], WINE_LINES_SCHEMA))
     return out.select(*PROFILE_COLUMNS)
+
+
+def typed_trip_load_stream(lines: DataFrame, out_dir: str, checkpoint: str):
+    """Loads streamed trip CSV lines into typed records and a quarantine, one logged folder per
+    batch for each. Batches should carry whole files (a table or whole-file stream), so that each
+    file's header is checked with its lines; files whose header is not the expected one are
+    quarantined whole, as in the batch loader."""
+    from quarry.plans.trip_files import TRIP_CSV_COLUMNS, TRIP_RECORD_SCHEMA, classify_trip_lines
+    from quarry.functions.text import split_fields
+
+    records = BatchLog(f"{out_dir}/records")
+    quarantine = BatchLog(f"{out_dir}/quarantine")
+    expected = F.array(*[F.lit(c) for c in TRIP_CSV_COLUMNS])
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        bad = (batch.where(F.col("line_no") == 1)
+               .where(~F.coalesce(split_fields("line", ",") == expected, F.lit(False)))
+               .select("file", F.lit(True).alias("_bad")))
+        classified = (classify_trip_lines(batch.join(bad, "file", "left"))
+                      .where(F.col("kind").isin("record", "reject")).cache())
+        ok = F.col("_bad").isNull()
+        records.write(classified.where(ok & (F.col("kind") == "record"))
+                      .select(*TRIP_RECORD_SCHEMA.fieldNames()), batch_id)
+        quarantine.write(classified.where(~ok | (F.col("kind") == "reject")).select(
+            "file", "line_no", F.when(~ok, F.lit("header")).otherwise(F.col("reason")).alias("reason"), "line"),
+            batch_id)
+        classified.unpersist()
+
+    run_available(lines, process, checkpoint)
+    return records, quarantine
+
+
+def stream_trip_lines_typed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed trip records loaded from streamed trip CSV lines; the quarantine is kept beside them."""
+    from quarry.plans.trip_files import TRIP_RECORD_SCHEMA
+
+    base = out_dir or run_dir(spark, "trip_load_stream")
+    src = table_lines_stream(spark, tables_dir, "trip_lines", TRIP_LINES_SCHEMA)
+    records, _ = typed_trip_load_stream(src, base, f"{base}/checkpoint")
+    out = records.read(spark)
+    if out is None:
+        return small_table(spark, [], TRIP_RECORD_SCHEMA)
+    return out.select(*TRIP_RECORD_SCHEMA.fieldNames())

@@ -157,3 +157,29 @@ def test_state_tables_read_each_batch_once_after_replays(spark, scratch):
     for batch in (0, 1, 1):
         log.write(spark.createDataFrame([(batch,)], "v long"), batch)
     assert sorted(r["v"] for r in log.read(spark).collect()) == [0, 1]
+
+
+def test_streamed_typed_load_equals_batch_load(spark, small_dir, odd_dir, scratch):
+    for d in (small_dir, odd_dir):
+        assert_same(SF.stream_trip_lines_typed(spark, d, out_dir=f"{scratch}/{os.path.basename(d)}"),
+                    TF.LOAD_TRIP_LINES_TYPED_SQL, d)
+
+
+def test_streamed_typed_load_over_landed_whole_files(spark, small_dir, scratch):
+    rows = sorted((r.asDict() for r in TF.trip_lines(spark, small_dir).collect()), key=lambda r: r["line_no"])
+    half = len(rows) // 2
+    header = rows[0]["line"]
+    second = [{"f": "b", "line_no": 0, "line": header}]
+    second += [{"f": "b", "line_no": i + 1, "line": r["line"]} for i, r in enumerate(rows[half:])]
+    first = [{"f": "a", "line_no": i, "line": r["line"]} for i, r in enumerate(rows[:half])]
+    _write_text_files(first + second, f"{scratch}/land", "f", lambda k: f"trips_{k}.csv")
+    src = read_whole_text_lines(spark, f"{scratch}/land", stream=True, root=f"{scratch}/land",
+                                max_files_per_trigger=1)
+    records, quarantine = SF.typed_trip_load_stream(src, f"{scratch}/o", f"{scratch}/ck")
+    got = records.read(spark).drop("batch", "file", "line_no")
+    expected = TF.trip_records(TF.trip_lines(spark, small_dir)).drop("file", "line_no")
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+    rejected = quarantine.read(spark)
+    expected_rejects = TF.trip_line_rejects(TF.trip_lines(spark, small_dir))
+    assert rejected.count() == expected_rejects.count()
+    assert {r["reason"] for r in rejected.collect()} <= {"field_count", "timestamp", "number"}
