@@ -94,3 +94,25 @@ def test_top_k_for_selected_days_in_one_scan(spark, small_dir):
     got = top_k_per_day(t, "pickup_at", "pulocationid", 3, days=["2026-03-02", "2026-03-10"])
     assert got._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
     assert {r["day"].isoformat() for r in got.collect()} == {"2026-03-02", "2026-03-10"}
+
+
+def test_shuffle_join_fallbacks_give_the_same_answers(spark):
+    import numpy as np
+
+    from quarry.operators.aggregates import exact_quantiles
+    from quarry.operators.joins import join_small
+    rows = [(g, float(v)) for g in ("a", "b", None) for v in range(0, 300, 7)] + [("a", 1.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    broadcast = {r["g"]: tuple(r) for r in exact_quantiles(df, ["g"], "v", (0.3, 0.5), ("x", "y"),
+                                                           accuracy=10).collect()}
+    shuffled = {r["g"]: tuple(r) for r in exact_quantiles(df, ["g"], "v", (0.3, 0.5), ("x", "y"),
+                                                          accuracy=10, broadcast_limit=0).collect()}
+    assert broadcast == shuffled
+    for g in ("a", "b", None):
+        vs = np.array(sorted(v for k, v in rows if k == g))
+        assert shuffled[g][3] == pytest.approx(float(np.quantile(vs, 0.3)))
+    small = spark.createDataFrame([("a", 1), (None, 2)], "g string, w int")
+    for limit in (0, 100):
+        got = sorted((r["g"] or "", r["w"]) for r in join_small(df, small, "g", limit=limit, null_safe=True)
+                     .select("g", "w").distinct().collect())
+        assert got == [("", 2), ("a", 1)]
