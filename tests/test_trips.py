@@ -101,3 +101,13 @@ def test_exact_quantiles_single_value_group_and_hot_group(spark):
     for p, nm in ((0.25, "q1"), (0.5, "m"), (0.75, "q3")):
         assert got["hot"][nm] == pytest.approx(float(np.quantile(hot, p)))
     assert got[None]["m"] == pytest.approx(2.0)
+
+
+def test_distributed_ranking_equals_window_ranking(spark, small_dir):
+    from quarry.operators.aggregates import global_row_number
+    from quarry.operators.frequency import value_counts
+    counts = value_counts(T.trips(spark, small_dir), "pulocationid")
+    order = [F.col("n").desc(), F.col("pulocationid").asc()]
+    window = global_row_number(counts, order, "rank")
+    ranged = global_row_number(counts, order, "rank", small_limit=0, rows_per_partition=7)
+    assert window.exceptAll(ranged).count() == 0 and ranged.exceptAll(window).count() == 0
