@@ -24,13 +24,13 @@ from quarry.llm.graph import components
 SHINGLE_WORDS = 5
 BANDS, BAND_SAMPLES = 28, 4
 #: The sketch folds the least shingle of each of so many ranges of hashes into so many bits.
-SKETCH_SAMPLES, SKETCH_BITS = 1024, 2048
+SKETCH_SAMPLES, SKETCH_BITS = 4096, 4096
 #: A pair links when 100 * common >= LINK_PERCENT * all shingles.
 LINK_PERCENT = 75
 #: Standard deviations by which a sketch may miss the expected overlap of a linked pair.
 SKETCH_MARGIN = 5
-#: Members of a bucket whose sketches one task compares with each other.
-BLOCK_MEMBERS = 2000
+#: Shingles that a block of a bucket's members has, about. One task compares two blocks.
+BLOCK_SHINGLES = 1_000_000
 
 _SLICE_BYTES = 2 << 20
 _random = np.random.default_rng(20240517)
@@ -118,7 +118,9 @@ def may_link(sketch: np.ndarray, size: np.ndarray, other: np.ndarray, other_size
     ranges = SKETCH_SAMPLES * -np.expm1(-union / SKETCH_SAMPLES)  # that hold a shingle of either
     single = (1 - least) * ranges * (1 + ranges / SKETCH_SAMPLES)  # full ranges differ in two samples
     expected = SKETCH_BITS / 2 * -np.expm1(-2 * single / SKETCH_BITS)
-    return differ <= expected + SKETCH_MARGIN * np.sqrt(2 * single + 1)
+    unseen = np.minimum(1, 2 * (1 - ranges / union))  # small sets are sampled almost whole
+    variance = 4 * ranges * least * (1 - least) * unseen + 2 * single ** 2 / SKETCH_BITS + 1
+    return differ <= expected + SKETCH_MARGIN * np.sqrt(variance)
 
 
 def sketched(docs: DataFrame, *, key: str, text: str) -> DataFrame:
@@ -164,13 +166,16 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * common >= LINK_PERCENT * (F.size("own") + F.size("other") - common)).select("a", "b"))
 
 
-def _possible_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of a bucket in different components whose sketches allow a link.
+def _linked_within_buckets(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Links between members of a bucket that lie in different components.
 
-    ``members`` has band, rep, n_shingles, sketch and component. Large buckets
-    are cut into blocks, and each pair of blocks is a group of its own.
+    ``members`` has band, rep, component, n_shingles, sketch, bands and shingles.
+    Large buckets are cut into blocks, and each pair of blocks is a group of its
+    own. A pair is compared only in the first bucket that it shares, by its
+    sketches and then, if these allow a link, by its full sets.
     """
-    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_MEMBERS).cast("int").alias("blocks"))
+    blocks = members.groupBy("band").agg(
+        F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     placed = members.join(blocks, "band").withColumn("own", own).withColumn(
         "block", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
@@ -178,28 +183,35 @@ def _possible_pairs(members: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField(name, members.schema["rep"].dataType) for name in "ab"])
 
     def run(group: pa.Table) -> pa.Table:
-        block = group.column("block")[0].as_py()
-        reps = group.column("rep").to_numpy()
-        components = group.column("component").to_numpy()
-        sizes = group.column("n_shingles").to_numpy()
+        band, block = group.column("band")[0].as_py(), group.column("block")[0].as_py()
+        reps, components, sizes, of = (
+            group.column(c).to_numpy() for c in ("rep", "component", "n_shingles", "own"))
         sketch = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(reps), -1)
-        of = group.column("own").to_numpy()
-        right = np.flatnonzero(of == block["second"])
-        pairs = [np.zeros((0, 2), reps.dtype)]
+        bands = np.stack(group.column("bands").to_numpy())
+        shingles = group.column("shingles").to_numpy()
+        here = int(np.flatnonzero(bands[0] == band)[0])
+        components = components.copy()
+        right, links = np.flatnonzero(of == block["second"]), []
         for i in np.flatnonzero(of == block["first"]):
             other = right[components[right] != components[i]]
             if block["first"] == block["second"]:
                 other = other[reps[other] > reps[i]]
-            fits = other[may_link(sketch[i], sizes[i], sketch[other], sizes[other])]
-            pairs.append(np.stack([np.minimum(reps[i], reps[fits]), np.maximum(reps[i], reps[fits])], axis=1))
-        found = np.concatenate(pairs)
+            other = other[may_link(sketch[i], sizes[i], sketch[other], sizes[other])]
+            for j in other[~(bands[other, :here] == bands[i, :here]).any(axis=1)]:
+                if components[i] != components[j]:
+                    common = len(np.intersect1d(shingles[i], shingles[j], assume_unique=True))
+                    if 100 * common >= LINK_PERCENT * (sizes[i] + sizes[j] - common):
+                        links.append((reps[i], reps[j]))
+                        components[components == components[j]] = components[i]
+        found = np.array(links, reps.dtype).reshape(-1, 2)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    return placed.select("band", "block", "own", "rep", "component", "n_shingles", "sketch").groupBy(
-        "band", "block").applyInArrow(run, schema).distinct()
+    return placed.select("band", "block", "own", "rep", "component", "n_shingles", "sketch", "bands", "shingles").groupBy(
+        "band", "block").applyInArrow(run, schema)
 
 
-def near_duplicate_components(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_components(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
+                              block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Group documents that are linked, directly or over others, by near-equal text.
 
     Returns for every row its key, ``n_shingles``, ``component_id`` (the smallest
@@ -224,7 +236,7 @@ def near_duplicate_components(docs: DataFrame, *, key: str = "doc_id", text: str
     central = members.groupBy("rep").agg(F.sum("size").alias("reach"))
     ranked = members.join(central, "rep")
     pivots = ranked.groupBy("band").agg(F.max(F.struct("reach", "rep"))["rep"].alias("pivot"))
-    sketches = stored(chosen.join(central, "rep", "left_semi").select("rep", "n_shingles", "sketch"),
+    sketches = stored(chosen.join(central, "rep", "left_semi").select("rep", "n_shingles", "sketch", "bands"),
                       "near-duplicate-members")
     sets = stored(_full_sets(docs, central, key=key, text=text), "near-duplicate-sets")
     stars = members.join(pivots, "band").where("rep != pivot").select(
@@ -236,8 +248,8 @@ def near_duplicate_components(docs: DataFrame, *, key: str = "doc_id", text: str
         "component", F.coalesce("component", "rep"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where(
         "least != most").select("band")
-    rest = stored(_linked(_possible_pairs(placed.join(mixed, "band").join(sketches, "rep")), sets),
-                  "near-duplicate-links")
+    compared = placed.join(mixed, "band").join(sketches, "rep").join(sets, "rep")
+    rest = stored(_linked_within_buckets(compared, block_shingles), "near-duplicate-links")
     if not rest.isEmpty():
         joined = components(links.union(rest))
 
