@@ -31,7 +31,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SLICE_BYTES = 4 << 20
-_CACHE_ENTRIES = 1_000_000
+_CACHE_ENTRIES = 400_000
 _CACHED_CHARS = 48
 #: A space next to other white space belongs to a longer run, which is one piece.
 _RUN = re.compile(r"\s |(?<= )\s|^ | $")
@@ -50,12 +50,17 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
             for token, rank in (line.split() for line in content.splitlines() if line.strip())}
 
 
+def vocabulary(ranks: dict[bytes, int]) -> dict[bytes, str]:
+    """Each token as text, a character for each byte."""
+    shown = dict(enumerate(byte_characters()))
+    return {token: token.decode("latin-1").translate(shown) for token in ranks}
+
+
 def build_tokenizer(ranks: dict[bytes, int]):
     """A ``tokenizers`` model that merges by the ranks, without special tokens."""
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-    shown = dict(enumerate(byte_characters()))
-    text = {token: token.decode("latin-1").translate(shown) for token in ranks}
+    text = vocabulary(ranks)
     merges = [(text[token[:i]], text[token[i:]])
               for token in sorted(ranks, key=ranks.get)
               for i in range(1, len(token))
@@ -161,9 +166,11 @@ def encode_documents(docs: DataFrame, ranks: bytes, *, key: str = "doc_id", text
 def token_bytes(ranks: bytes) -> list[bytes]:
     """Each id's bytes, by the byte table read backwards."""
     back = {shown: byte for byte, shown in enumerate(byte_characters())}
-    tokenizer = encoder_for(ranks).tokenizer
-    size = 1 + max(tokenizer.get_vocab().values())
-    return [bytes(back[c] for c in tokenizer.id_to_token(i) or "") for i in range(size)]
+    ids = parse_ranks(ranks)
+    out = [b""] * (1 + max(ids.values()))
+    for token, text in vocabulary(ids).items():
+        out[ids[token]] = bytes(map(back.__getitem__, text))
+    return out
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes, *, key: str = "doc_id", ids: str = "token_ids") -> DataFrame:

@@ -9,10 +9,9 @@ offending passages are.
 
 from __future__ import annotations
 
-import itertools
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -77,11 +76,15 @@ class SentenceModel:
         return float(-np.expm1(silence)), found
 
 
-def _telling(documents: list[set[str]], y: np.ndarray, least: int, most: int) -> list[str]:
-    """The features that more toxic than clean documents hold, most telling first."""
+def _telling(texts: Iterable[str], y: np.ndarray, least: int, most: int) -> list[str]:
+    """The features that more toxic than clean texts hold, most telling first."""
     toxic, clean = Counter(), Counter()
-    for features, label in zip(documents, y):
-        (toxic if label else clean).update(features)
+    for label, text in sorted(zip(-y, texts)):  # toxic texts first: of the others, only what these hold counts
+        features = {f for w in set(_WORD.findall(text.lower())) for f in word_features(w)}
+        if label:
+            toxic.update(features)
+        else:
+            clean.update(features & toxic.keys())
     share = y.mean()
 
     def gain(feature: str) -> float:
@@ -105,13 +108,14 @@ def fit_sentence_model(texts: list[str], labels: list[int], *, least_documents:
     y = np.array(list(pairs.values()), float)
     if not len(y) or y.min() == y.max():
         return SentenceModel(2.0 if len(y) and y[0] else -12.0, {})
-    sentences = [[Counter(f for w in _WORD.findall(s) for f in word_features(w)) for s in _SENTENCE.findall(text.lower())]
-                 or [Counter()] for text in pairs]
-    number = {f: i for i, f in enumerate(_telling([set().union(*doc) for doc in sentences], y, least_documents, most_features))}
-    of_doc = np.repeat(np.arange(len(y)), [len(doc) for doc in sentences])
-    rows, columns, times = np.array(
-        [(s, number[f], n) for s, features in enumerate(itertools.chain.from_iterable(sentences))
-         for f, n in features.items() if f in number], np.int64).reshape(-1, 3).T
+    number = {f: i for i, f in enumerate(_telling(pairs, y, least_documents, most_features))}
+    cells, of_doc = [], []
+    for i, text in enumerate(pairs):
+        for sentence in _SENTENCE.findall(text.lower()) or [""]:
+            features = Counter(f for w in _WORD.findall(sentence) for f in word_features(w) if f in number)
+            cells.extend((len(of_doc), number[f], n) for f, n in features.items())
+            of_doc.append(i)
+    rows, columns, times = np.array(cells, np.int64).reshape(-1, 3).T
     count = len(of_doc)
 
     weights, scale = np.zeros(len(number)), np.full(len(number), 1e-3)
