@@ -15,7 +15,7 @@ import itertools
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: How text is cut into the pieces that merges never cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SLICE_BYTES = 4 << 20
-_CACHE_ENTRIES = 400_000
+_SLICE_BYTES = 1 << 20
+_CACHE_ENTRIES = 250_000
 _CACHED_CHARS = 48
 #: A space next to other white space belongs to a longer run, which is one piece.
 _RUN = re.compile(r"\s |(?<= )\s|^ | $")
@@ -134,6 +134,17 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def _encoding(batches: Iterable[pa.RecordBatch], ranks: bytes, names: list[str]) -> Iterator[pa.RecordBatch]:
+    encoder = encoder_for(ranks, len(names) > 1)
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        coded = list(encoder.encode(batch.column("text").to_pylist()))
+        ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
+        values = np.concatenate(coded).reshape(-1, len(names))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("key"), *[pa.ListArray.from_arrays(ends, np.ascontiguousarray(c)) for c in values.T]],
+            names=["key", *names])
+
+
 def encode_documents(docs: DataFrame, ranks: bytes, *, key: str = "doc_id", text: str = "text",
                      offsets: bool = False) -> DataFrame:
     """The key and ``token_ids`` of every row, for the whole text.
@@ -147,19 +158,8 @@ def encode_documents(docs: DataFrame, ranks: bytes, *, key: str = "doc_id", text
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType),
                            *[T.StructField(name, T.ArrayType(T.IntegerType(), False), False) for name in names]])
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file of about 1 MB
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_for(shared.value, offsets)
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            coded = list(encoder.encode(batch.column("text").to_pylist()))
-            ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
-            values = np.concatenate(coded).reshape(-1, len(names))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), *[pa.ListArray.from_arrays(ends, np.ascontiguousarray(c)) for c in values.T]],
-                names=["key", *names])
-
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(run, schema).withColumnRenamed("key", key))
+            .mapInArrow(lambda batches: _encoding(batches, shared.value, names), schema).withColumnRenamed("key", key))
 
 
 @functools.lru_cache(maxsize=2)
@@ -173,36 +173,50 @@ def token_bytes(ranks: bytes) -> list[bytes]:
     return out
 
 
+def _decoding(batches: Iterable[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+    """Adds ``decoded`` to batches of keys and ``token_ids``."""
+    known = token_bytes(ranks)
+    for batch in batches:
+        ids = batch.column("token_ids")
+        values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+        decoded = [b"".join(map(known.__getitem__, values[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("key"), ids, pa.array(decoded, pa.binary())], names=["key", "token_ids", "decoded"])
+
+
+def _decoded_schema(key: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("key", key), *T.StructType.fromDDL("token_ids array<int>, decoded binary")])
+
+
 def decode_documents(encoded: DataFrame, ranks: bytes, *, key: str = "doc_id", ids: str = "token_ids") -> DataFrame:
-    """The columns of ``encoded`` and ``decoded``, the bytes that its ids stand for.
+    """The key, ``token_ids`` and ``decoded``, the bytes that the ids stand for.
 
     Bytes are joined before anything reads them as text, so characters that
-    are split over several tokens come back whole.
+    are split over several tokens come back whole. Null ids decode to nothing.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    return (encoded.select(F.col(key).alias("key"), F.coalesce(ids, F.array().cast("array<int>")).alias("token_ids"))
+            .mapInArrow(lambda batches: _decoding(batches, shared.value), _decoded_schema(encoded.schema[key].dataType))
+            .withColumnRenamed("key", key))
 
-    @F.arrow_udf("binary")
-    def decoded(column: pa.Array) -> pa.Array:
-        known = token_bytes(shared.value)
-        return pa.array([b"".join(map(known.__getitem__, row.tolist()))
-                         for row in _rows(column)], pa.binary())
-
-    return encoded.select(key, ids, decoded(ids).alias("decoded"))
 
+def encoded_corpus(docs: DataFrame, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """``token_ids`` of every document, their count, and digests of the ids and of the bytes decoded from them.
 
-def _rows(column: pa.ListArray) -> Iterator[np.ndarray]:
-    values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-    return (values[a:b] for a, b in zip(ends[:-1], ends[1:]))
+    Encoding and decoding follow each other in one task, so each text passes to Python once.
+    """
+    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decoding(_encoding(batches, shared.value, ["token_ids"]), shared.value)
 
-def encoded_corpus(docs: DataFrame, *, tokenizer_dir: str | None = None) -> DataFrame:
-    """``token_ids`` of every document, their count, and digests of the ids and of the bytes decoded from them."""
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
-        "doc_id", "token_ids",
+    return (docs.select(F.col("doc_id").alias("key"), "text")
+            .mapInArrow(run, _decoded_schema(docs.schema["doc_id"].dataType)).select(
+        F.col("key").alias("doc_id"), "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256")))
 
 
 def corpus_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,9 @@ STEM_LETTERS = range(3, 9)
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W\d_]+")
-_KNOWN_WORDS = 500_000
+_KNOWN_WORDS = 100_000
+_SCORED = pa.struct([("score", pa.float64()), ("sentences", pa.list_(pa.struct(
+    [("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))])
 
 
 def word_features(word: str) -> list[str]:
@@ -165,11 +168,11 @@ def toxicity_of(text: Column, model: SentenceModel, spark: SparkSession, *, leas
     """The ``score`` of a text and its offending ``sentences``, as one struct."""
     shared = spark.sparkContext.broadcast(model)  # a few thousand weights at most
 
-    @F.pandas_udf("struct<score:double,sentences:array<struct<start:int,end:int,score:double>>>")
-    def scored(texts: pd.Series) -> pd.DataFrame:
-        own = [shared.value.score(t) for t in texts]
-        return pd.DataFrame({"score": [s for s, _ in own], "sentences": [
-            [{"start": a, "end": b, "score": p} for a, b, p in found if p >= least_sentence] for _, found in own]})
+    @F.arrow_udf("struct<score:double,sentences:array<struct<start:int,end:int,score:double>>>")
+    def scored(texts: pa.Array) -> pa.Array:
+        own = (shared.value.score(text.as_py()) for text in texts)
+        return pa.array([{"score": score, "sentences": [
+            {"start": a, "end": b, "score": p} for a, b, p in found if p >= least_sentence]} for score, found in own], _SCORED)
 
     return scored(text)
 
