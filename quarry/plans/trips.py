@@ -279,9 +279,13 @@ FROM trips GROUP BY passenger_count
 
 def approx_total_amount_quartiles_by_passenger_count(spark: SparkSession, tables_dir: str,
                                                      accuracy: int = 1_000) -> DataFrame:
-    """Sketch-based quartiles of the total amount per passenger count; n, min and max exact."""
+    """Sketch-based quartiles of the total amount per passenger count; n, min and max exact.
+
+    The outer quartiles are asked for a trifle towards the middle: where the
+    quartile falls between two rows, the sketch then gives the nearer one.
+    """
     return approx_quantiles(trips(spark, tables_dir), ["passenger_count"], "total_amount",
-                            QUARTILES, QUARTILE_NAMES, accuracy)
+                            (0.25 + 1e-6, 0.5, 0.75 - 1e-6), QUARTILE_NAMES, accuracy)
 
 
 def approx_fare_median_by_zone(spark: SparkSession, tables_dir: str, accuracy: int = 1_000) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from quarry.functions.rows import printf
 from quarry.functions.text import decimal_regex
@@ -313,8 +314,10 @@ RUNS_LOG = "_runs"
 def _runs(spark: SparkSession, out_dir: str):
     try:
         return spark.read.parquet(f"{out_dir.rstrip('/')}/{RUNS_LOG}")
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # the first run
 
 
 def append_new_profiles(lines: DataFrame, out_dir: str, marker=None) -> str | None:

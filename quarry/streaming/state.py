@@ -28,13 +28,21 @@ from quarry.session import small_table
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """None if ``path`` doesn't exist, which only a log that nothing was written to may do."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A folder that the log names; an error if it is missing."""
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+
+
 class _Logged:
     def __init__(self, path: str, schema=None):
         self.path = path.rstrip("/")
@@ -80,7 +88,7 @@ class VersionedTable(_Logged):
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The newest version (older than ``before`` when given), or None before the first write."""
         found = self.latest(spark, before)
-        return None if found is None else _read_or_none(spark, found[1], self.schema)
+        return None if found is None else _read(spark, found[1], self.schema)
 
     def write(self, df: DataFrame, version: int) -> None:
         self._write(df, version)
@@ -148,7 +156,7 @@ class UpsertTable:
     def _merged(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         found = self.snapshots.latest(spark, None if upto is None else upto + 1)
         snap_version = None if found is None else found[0]
-        base = None if found is None else _read_or_none(spark, found[1])
+        base = None if found is None else _read(spark, found[1])
         pending = self._pending(spark, snap_version, upto)
         if pending is None:
             return base

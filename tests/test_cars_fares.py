@@ -135,3 +135,19 @@ def test_weighted_fit_predicts_like_a_per_row_fit(spark, small_dir):
     plain = per_row.transform(data).select("rating_id", F.element_at(
         F.array(*[F.lit(v) for v in labels]), (F.col("prediction") + 1).cast("int")).alias("predicted_class"))
     assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
+
+
+def test_crosstab_has_no_limit_on_values(spark):
+    from quarry.operators.distributions import normalized_crosstab
+    df = spark.range(0, 12000).selectExpr("id % 2 AS r", "id AS c")
+    got = normalized_crosstab(df, "r", "c")
+    assert got.count() == 24000 and got.where("n = 1").count() == 12000
+
+
+def test_training_classes_stay_even_after_a_keyed_split(spark):
+    from quarry.operators.sampling import keyed_split
+    rows = spark.range(0, 5000).selectExpr("id AS rating_id", "IF(id % 5 < 3, 'a', 'b') AS class", *[
+        f"cast(id % 3 AS string) AS {c}" for c in C.CATEGORY_COLUMNS if c != "class"])
+    study = C.classification_study(rows, rebalance_first=False, feature_sets=[])
+    side = keyed_split(rows, ["rating_id"], (0.8, 0.2), C.SEED).where("side = 'train' AND class = 'a'").count()
+    assert abs(study["train_rows"] - 2 * side) <= 0.05 * side

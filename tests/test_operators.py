@@ -15,16 +15,16 @@ from quarry.operators.sampling import train_test_split
 
 
 def test_letter_frequencies(spark):
-    letters = "g g g g g a a a s s s b b d d e e t t c h j q r u w y".split()
+    letters = "k m p k z m k p x k m p".split()
     df = spark.createDataFrame([(x,) for x in letters], "letter string")
     got = {r["letter"]: r["n"] for r in value_counts(df, "letter").collect()}
-    assert got["g"] == 5 and got["a"] == got["s"] == 3 and got["y"] == 1
+    assert got["k"] == 4 and got["m"] == got["p"] == 3 and got["z"] == 1
     ranked = sort_counts(value_counts(df, "letter"), "letter").orderBy("rank").collect()
-    assert [r["letter"] for r in ranked[:3]] == ["g", "a", "s"]
+    assert [r["letter"] for r in ranked[:3]] == ["k", "m", "p"]
 
 
 def test_enrolment_sum_count_mean(spark):
-    df = spark.createDataFrame([("CS146", 25.0), ("CS131", 20.0), ("CS100W", 15.0)], "course string, n double")
+    df = spark.createDataFrame([("Algebra", 30.0), ("Biology", 12.0), ("Drawing", 18.0)], "course string, n double")
     r = sum_count_mean(df, "n").first()
     assert (r["n_sum"], r["n_count"], r["n_mean"]) == (60.0, 3, 20.0)
 

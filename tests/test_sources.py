@@ -95,3 +95,18 @@ def test_timestamp_text_is_strict(spark):
                                 ("2026-3-2 1:2:3",), ("",)], "t string")
     got = [r[0] for r in df.select(timestamp_text("t")).collect()]
     assert got == [dt.datetime(2026, 3, 2, 10), dt.datetime(2026, 3, 2, 10), None, None, None]
+
+
+def test_read_lines_survives_other_splits_at_read_time(spark, scratch):
+    with open(f"{scratch}/a.txt", "w") as fh:
+        fh.writelines(f"line {i}\n" for i in range(1, 20001))
+    spark.conf.set("spark.sql.files.minPartitionNum", "4")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got = read_lines(spark, scratch)
+        spark.conf.set("spark.sql.files.minPartitionNum", "9")
+        rows = got.select("line_no", "line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(rows) == [(i, f"line {i}") for i in range(1, 20001)]

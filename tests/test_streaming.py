@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import os
 
 import duckdb
@@ -183,3 +185,15 @@ def test_streamed_typed_load_over_landed_whole_files(spark, small_dir, scratch):
     expected_rejects = TF.trip_line_rejects(TF.trip_lines(spark, small_dir))
     assert rejected.count() == expected_rejects.count()
     assert {r["reason"] for r in rejected.collect()} <= {"field_count", "timestamp", "number"}
+
+
+def test_missing_logged_state_is_an_error(spark, scratch):
+    from pyspark.errors import AnalysisException
+
+    from quarry.session import small_table
+    from quarry.streaming.state import VersionedTable
+    table = VersionedTable(f"{scratch}/state")
+    assert table.read(spark) is None
+    small_table(spark, [(1, f"{scratch}/gone")], "id long, folder string").write.parquet(f"{scratch}/state/_log")
+    with pytest.raises(AnalysisException):
+        table.read(spark)

@@ -65,7 +65,7 @@ def test_approx_quartiles_within_rank_tolerance(spark, small_dir):
             ranks = [i for i, v in enumerate(vs) if v == r[name]]
             assert ranks, "approximate quantile must be a present value"
             target = p * (n - 1)
-            assert min(abs(i - target) for i in ranks) <= 0.01 * n + 1
+            assert min(abs(i - target) for i in ranks) <= max(0.01 * n, abs(round(target) - target) + 1e-9)
 
 
 def test_approx_median_by_zone(spark, small_dir):
@@ -78,7 +78,8 @@ def test_approx_median_by_zone(spark, small_dir):
         vs = sorted(values[r["pulocationid"]])
         assert r["n"] == len(vs)
         ranks = [i for i, v in enumerate(vs) if v == r["median_total"]]
-        assert min(abs(i - 0.5 * (len(vs) - 1)) for i in ranks) <= 0.01 * len(vs) + 1
+        target = 0.5 * (len(vs) - 1)
+        assert min(abs(i - target) for i in ranks) <= max(0.01 * len(vs), abs(round(target) - target) + 1e-9)
 
 
 def test_split_is_keyed_and_near_weights(spark, small_dir):
