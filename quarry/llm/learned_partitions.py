@@ -117,11 +117,10 @@ def fit_router(vectors: np.ndarray, targets: np.ndarray, *, hidden: int = 128, e
 
 def fit_partitions(vectors: np.ndarray, parts: int) -> Router:
     """Cut the neighbour graph of the sample and learn where vectors belong."""
-    vectors = np.unique(vectors, axis=0)
+    vectors = np.unique(vectors, axis=0) if vectors.size else vectors
     parts = max(1, min(parts, len(vectors) // 20))
     if parts == 1:
-        width = vectors.shape[1] if vectors.ndim == 2 else 0
-        return Router(1.0, (np.zeros((width, 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)))
+        return Router(1.0, (np.zeros((vectors.shape[1], 1)), np.zeros(1), np.zeros((1, 1)), np.zeros(1)))
     graph = neighbour_graph(vectors)
     part = balanced_parts(vectors, graph, parts)
     targets = np.zeros((len(vectors), parts))
@@ -200,7 +199,7 @@ def nearest_neighbours(rows: DataFrame, queries: Column, *, key: str = "vec_id",
     vectors = stored(usable_vectors(rows, key=key, vector=vector), "vectors")
     count = vectors.count()
     chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toPandas()
-    matrix = np.array(chosen.vector.tolist(), float).reshape(len(chosen), -1)
+    matrix = np.array(chosen.vector.tolist(), float) if len(chosen) else np.zeros((0, 0))
     router = fit_partitions(matrix, min(MOST_PARTS, 1 + count // PART_VECTORS))
     filed = stored(_routed(vectors, router), "filed-vectors")
 

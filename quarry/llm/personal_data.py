@@ -28,7 +28,7 @@ PATTERNS = {
 }
 #: What a text must contain for a pattern to be tried.
 _SIGN = {"email": "@", "phone": "+"}
-_BYTE = "0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+_BYTE = "0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 TERM = r"(?<![\p{L}])\p{L}{4,}+"
 CONTEXT_CHARACTERS = 60
