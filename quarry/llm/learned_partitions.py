@@ -33,8 +33,8 @@ def neighbour_graph(vectors: np.ndarray, neighbours: int = 10) -> np.ndarray:
     """The nearest other vectors of each one, by exact distance, in blocks."""
     norms = (vectors ** 2).sum(axis=1)
     out = []
-    for i in range(0, len(vectors), 1000):
-        distance = norms - 2 * vectors[i:i + 1000] @ vectors.T
+    for i in range(0, len(vectors), 200):
+        distance = norms - 2 * vectors[i:i + 200] @ vectors.T
         distance[np.arange(len(distance)), np.arange(i, i + len(distance))] = np.inf
         out.append(np.argpartition(distance, neighbours - 1, axis=1)[:, :neighbours])
     return np.concatenate(out)
