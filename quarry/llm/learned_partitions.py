@@ -36,7 +36,7 @@ def neighbour_graph(vectors: np.ndarray, neighbours: int = 10) -> np.ndarray:
     for i in range(0, len(vectors), 200):
         distance = norms - 2 * vectors[i:i + 200] @ vectors.T
         distance[np.arange(len(distance)), np.arange(i, i + len(distance))] = np.inf
-        out.append(np.argpartition(distance, neighbours - 1, axis=1)[:, :neighbours])
+        out.append(np.argpartition(distance, neighbours - 1, axis=1)[:, :neighbours].copy())
     return np.concatenate(out)
 
 
