@@ -13,12 +13,12 @@ import base64
 import functools
 import itertools
 import os
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,11 +31,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _SLICE_BYTES = 1 << 20
-_CACHE_ENTRIES = 250_000
+_CACHE_ENTRIES = 400_000
 _CACHED_CHARS = 48
-#: A space next to other white space belongs to a longer run, which is one piece.
-_RUN = re.compile(r"\s |(?<= )\s|^ | $")
-_BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
+_pieces = regex.compile(SPLIT_PATTERN).findall
 
 
 def byte_characters() -> list[str]:
@@ -57,8 +55,8 @@ def vocabulary(ranks: dict[bytes, int]) -> dict[bytes, str]:
 
 
 def build_tokenizer(ranks: dict[bytes, int]):
-    """A ``tokenizers`` model that merges by the ranks, without special tokens."""
-    from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+    """A ``tokenizers`` model that merges by the ranks within one piece, without special tokens."""
+    from tokenizers import Tokenizer, models, pre_tokenizers
 
     text = vocabulary(ranks)
     merges = [(text[token[:i]], text[token[i:]])
@@ -66,62 +64,54 @@ def build_tokenizer(ranks: dict[bytes, int]):
               for i in range(1, len(token))
               if token[:i] in ranks and token[i:] in ranks]
     tokenizer = Tokenizer(models.BPE(
-        vocab={text[token]: rank for token, rank in ranks.items()}, merges=merges, ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
-        pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocab={text[token]: rank for token, rank in ranks.items()}, merges=merges, ignore_merges=True,
+        cache_capacity=0))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
     return tokenizer
 
 
 class Encoder:
-    """Encodes texts word by word, each distinct word once.
+    """Encodes texts piece by piece, each distinct piece once.
 
-    A boundary between a visible character and one space before another
-    visible character always separates two pieces of the split pattern, so the
-    ids of a text are those of its words in a row. Known words are kept as
-    packed 32-bit numbers, up to a fixed count.
+    Merges never cross the pieces of the split pattern, so the ids of a text
+    are those of its pieces in a row. Known pieces are kept as packed 32-bit
+    numbers; beyond a fixed count, only those of the texts at hand stay.
     """
 
     def __init__(self, tokenizer, offsets: bool = False):
         self.tokenizer, self.offsets = tokenizer, offsets
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word; with offsets, rows of ids, starts and ends."""
-        coded = self.tokenizer.encode_batch(words, add_special_tokens=False)
+    def _learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece; with offsets, rows of ids, starts and ends."""
         if not self.offsets:
-            return {word: array("i", e.ids).tobytes() for word, e in zip(words, coded)}
-        return {word: array("i", itertools.chain.from_iterable((i, *span) for i, span in zip(e.ids, e.offsets))).tobytes()
-                for word, e in zip(words, coded)}
+            coded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+            return {piece: array("i", e.ids).tobytes() for piece, e in zip(pieces, coded)}
+        coded = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
+        return {piece: array("i", itertools.chain.from_iterable((i, *span) for i, span in zip(e.ids, e.offsets))).tobytes()
+                for piece, e in zip(pieces, coded)}
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """For each text its ids; with offsets, a row of id, first character and end for each token."""
-        cut = [_words(text or "") for text in texts]
+        cut = [_pieces(text or "") for text in texts]
+        here = set(itertools.chain.from_iterable(cut))
         if len(self.known) > _CACHE_ENTRIES:
-            self.known = {}
+            self.known = {piece: self.known[piece] for piece in here & self.known.keys()}
         known = self.known
-        new = set(itertools.chain.from_iterable(cut)).difference(known)
-        long = self._learn([word for word in new if len(word) > _CACHED_CHARS])
-        known.update(self._learn([word for word in new if len(word) <= _CACHED_CHARS]))
-        for words in cut:
-            coded = [known.get(word) or long.get(word, b"") for word in words] if long else [known[w] for w in words]
+        new = here.difference(known)
+        long = self._learn([piece for piece in new if len(piece) > _CACHED_CHARS])
+        known.update(self._learn([piece for piece in new if len(piece) <= _CACHED_CHARS]))
+        for pieces in cut:
+            coded = [known.get(p) or long[p] for p in pieces] if long else [known[p] for p in pieces]
             tokens = np.frombuffer(b"".join(coded), np.int32)
             if self.offsets:
                 tokens = tokens.reshape(-1, 3).copy()
-                ends = np.cumsum(np.fromiter(map(len, words), np.int32, len(words)))
+                ends = np.cumsum(np.fromiter(map(len, pieces), np.int32, len(pieces)))
                 counts = np.fromiter(map(len, coded), np.int64, len(coded)) // 12
                 tokens[:, 1:] += np.repeat(np.concatenate([[0], ends[:-1]]) if len(ends) else ends, counts)[:, None]
             yield tokens
 
 
-def _words(text: str) -> list[str]:
-    if not text:
-        return []
-    if _RUN.search(text):
-        return _BOUNDARY.split(text)
-    return text.replace(" ", "\0 ").split("\0") if "\0" not in text else _BOUNDARY.split(text)
-
-
 @functools.lru_cache(maxsize=2)
 def encoder_for(ranks: bytes, offsets: bool = False) -> Encoder:
     """One encoder for each worker process."""
