@@ -9,7 +9,7 @@ task; rankings are computed on the aggregated counts only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.rows import expand_multiples, smaller_of
@@ -411,3 +411,49 @@ SELECT day, count(*) AS rows,
        max(h) AS max_delay_hours
 FROM t GROUP BY day
 """
+
+
+def daily_revenue_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup day, trips and revenue as known at its close against what is known now.
+
+    A day closes two days after it ends. A trip's version counts at the close of its own pickup
+    day if it had arrived by then and the next version had not. Copies of a version count once.
+    """
+    versions = (trips(spark, tables_dir)
+                .select("trip_id", "received_at", _day(), F.col("total_amount").cast("decimal(18,2)").alias("amount"))
+                .dropDuplicates(["trip_id", "received_at"]))
+    replaced = F.lead("received_at").over(Window.partitionBy("trip_id").orderBy("received_at"))
+    close = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 3 DAYS")
+    known = versions.withColumn("_replaced", replaced).select(
+        "trip_id", "day",
+        F.when((F.col("received_at") < close) & (F.col("_replaced").isNull() | (F.col("_replaced") >= close)),
+               F.col("amount")).alias("closed"),
+        F.when(F.col("_replaced").isNull(), F.col("amount")).alias("current"))
+    per_trip = known.groupBy("day", "trip_id").agg(F.max("closed").alias("closed"), F.max("current").alias("current")).where(
+        "closed IS NOT NULL OR current IS NOT NULL")
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(18,2)").alias(f"{column}_amount")
+
+    return per_trip.groupBy("day").agg(
+        F.count("closed").alias("closed_trips"), total("closed"),
+        F.count("current").alias("current_trips"), total("current"),
+        F.count_if(F.col("current").isNotNull() & F.col("closed").isNull()).alias("late_trips"),
+        F.count_if(F.col("current") != F.col("closed")).alias("revised_trips")).withColumn(
+            "amount_change", (F.col("current_amount") - F.col("closed_amount")).cast("decimal(18,2)"))
+
+
+DAILY_REVENUE_RESTATEMENT_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, received_at, CAST(pickup_at AS DATE) AS day,
+                  CAST(total_amount AS DECIMAL(18,2)) AS amount FROM trips),
+c AS (SELECT d.trip_id, d.day, max_by(t.day, t.received_at) AS known_day, max_by(t.amount, t.received_at) AS amount
+      FROM (SELECT DISTINCT trip_id, day FROM t) d JOIN t ON t.trip_id = d.trip_id
+      WHERE t.received_at < CAST(d.day AS TIMESTAMP) + INTERVAL 3 DAY GROUP BY 1, 2),
+closed AS (SELECT trip_id, day, amount AS a FROM c WHERE known_day = day),
+now AS (SELECT trip_id, max_by(day, received_at) AS day, max_by(amount, received_at) AS b FROM t GROUP BY 1)
+SELECT day, count(a) AS closed_trips, CAST(coalesce(sum(a), 0) AS DECIMAL(18,2)) AS closed_amount,
+       count(b) AS current_trips, CAST(coalesce(sum(b), 0) AS DECIMAL(18,2)) AS current_amount,
+       count(*) FILTER (WHERE a IS NULL) AS late_trips, count(*) FILTER (WHERE a <> b) AS revised_trips,
+       CAST(coalesce(sum(b), 0) - coalesce(sum(a), 0) AS DECIMAL(18,2)) AS amount_change
+FROM closed FULL JOIN now USING (trip_id, day) GROUP BY day
+"""

@@ -30,9 +30,10 @@ def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str = "trips") -> DataFrame:
-    """The warehouse table file itself as a stream source."""
-    return trip_stream(spark, f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet")
+def table_stream(spark: SparkSession, tables_dir: str, name: str = "trips",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The warehouse table itself, one file or a folder of part files, as a stream source."""
+    return trip_stream(spark, f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet", max_files_per_trigger)
 
 
 def _ts(text: str):
@@ -88,7 +89,7 @@ def count_pickups_by_day_zone(stream: DataFrame, out_dir: str, checkpoint: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = _classify(batch.withColumn("day", F.to_date("pickup_at")), "day",
+        rows = _classify(batch.select("pickup_at", "pulocationid", "received_at", F.to_date("pickup_at").alias("day")), "day",
                          F.to_date("pickup_at").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY"),
                          "2 DAYS").persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -130,22 +131,22 @@ def stream_pickups_per_day_zone(spark: SparkSession, tables_dir: str, out_dir: s
     return counts.read(spark)
 
 
-def stream_top_zones_per_day(spark: SparkSession, tables_dir: str, k: int = 3,
-                             out_dir: str | None = None) -> DataFrame:
-    """The k busiest zones per day under the lateness rule: the rankings emitted as days closed,
-    plus, for days still open when the input ran out, their ranking at that point."""
+def stream_top_zones_per_day(spark: SparkSession, tables_dir: str, k: int = 3, out_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The k busiest zones per day under the lateness rule, ranked by the final counts.
+
+    The rankings emitted as days closed stay in the log beside the counts. They equal the result
+    if files arrive in order; a row that was received in time but lands in a later file changes
+    the counts after its day's ranking went out.
+    """
     base = out_dir or run_dir(spark, "top_zones_per_day")
-    counts, rankings, _ = count_pickups_by_day_zone(table_stream(spark, tables_dir), base,
-                                                    f"{base}/checkpoint", k)
-    emitted = rankings.read(spark)
-    cols = ["day", "rank", "pulocationid", "n"]
+    stream = table_stream(spark, tables_dir, max_files_per_trigger=max_files_per_trigger)
+    counts, _, _ = count_pickups_by_day_zone(stream, base, f"{base}/checkpoint", k)
     final = counts.read(spark)
     if final is None:
         return small_table(spark, [], "day date, rank int, pulocationid int, n long")
-    open_days = final if emitted is None else final.join(emitted.select("day").distinct(), "day", "left_anti")
-    still_open = top_k(open_days, "pulocationid", k, partition_by=["day"]).select(
+    return top_k(final, "pulocationid", k, partition_by=["day"]).select(
         "day", F.col("rank").cast("int").alias("rank"), "pulocationid", "n")
-    return still_open if emitted is None else emitted.select(*cols).unionByName(still_open)
 
 
 def count_hourly_pickups(stream: DataFrame, out_dir: str, checkpoint: str):
