@@ -32,8 +32,8 @@ _BYTE = "0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 TERM = r"(?<![\p{L}])\p{L}{4,}+"
 CONTEXT_CHARACTERS = 60
-#: Texts in which a term must stand beside a value before its disclosure counts.
-LEAST_TEXTS = 3
+#: How many texts without knowledge of a term its estimate starts from, so that chance neighbours count for less.
+PRIOR_TEXTS = 1.0
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 
 _FOUND = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
@@ -92,13 +92,15 @@ def _values(text: Column, kind: str, rank: int) -> Column:
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, *, context: int = CONTEXT_CHARACTERS,
-                     least_texts: int = LEAST_TEXTS, threshold: float = GENERALISE_FROM) -> DataFrame:
+                     prior_texts: float = PRIOR_TEXTS, threshold: float = GENERALISE_FROM) -> DataFrame:
     """Terms that reveal a protected value beside them, as ``text_id``, ``start``, ``end`` and ``disclosure``.
 
     ``docs`` has ``text_id`` and ``text`` of every document, ``found`` those with
     ``values``. A term is a word of four letters or more within ``context``
     characters of the value. Equal texts count once for a pair; how common a
-    term is counts over all documents.
+    term is counts over all documents. The chance of the value given the term is
+    smoothed by ``prior_texts`` further texts that hold the value as often as any
+    text does, so values in a single text are measured too.
     """
     texts = found.dropDuplicates(["text_id"])
     mentions = texts.select("text_id", "text", F.explode("values").alias("v"))
@@ -113,16 +115,17 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, *, context: int = CONTEX
     near = stored(near, "disclosure-contexts")
 
     pairs = near.select("value", "term", "text_id").distinct().groupBy("value", "term").agg(
-        F.count("*").alias("together")).where(F.col("together") >= least_texts)
+        F.count("*").alias("together"))
     values = near.select("value", "text_id").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     terms = docs.select(F.explode(words).alias("term")).where(F.length("term") >= 4).groupBy("term").agg(
         F.count("*").alias("of_term"))
     total = docs.count()
     measured = (pairs.join(values, "value").join(terms, "term")
-                .withColumn("information", F.log(F.lit(float(total)) / F.col("of_value")))
-                .withColumn("shared", F.log(F.lit(float(total)) * F.col("together") / F.col("of_value") / F.col("of_term")))
-                .withColumn("disclosure", F.least(F.lit(1.0), F.col("shared") / F.col("information")))
+                .withColumn("share", F.col("of_value") / F.lit(float(total)))
+                .withColumn("known", (F.col("together") + prior_texts * F.col("share")) / (F.col("of_term") + prior_texts))
+                .withColumn("information", -F.log("share"))
+                .withColumn("disclosure", F.log(F.col("known") / F.col("share")) / F.col("information"))
                 .where((F.col("information") > 0) & (F.col("disclosure") >= threshold)))
     return near.join(measured.select("value", "term", "disclosure"), ["value", "term"]).groupBy(
         "text_id", "start", "end").agg(F.max("disclosure").alias("disclosure"))

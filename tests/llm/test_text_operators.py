@@ -176,6 +176,14 @@ def test_personal_data_equals_plain_matching_and_is_hidden(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_terms_disclose_a_value_of_a_single_text(spark):
+    # Names and addresses made up for the test.
+    rows = ["their agent Zorblax has the address 10.1.2.3 there"] + [f"their address there {made_up_words(i, 9)}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.hide_personal_data(docs).collect()}
+    assert clean[0] == "their [TERM] [TERM] has the address [IP] there" and clean[1] == rows[1]
+
+
 def test_toxicity_learns_words_from_documents_and_finds_their_sentences(spark, empty):
     # Invented words stand for insults.
     draw = random.Random(8)
