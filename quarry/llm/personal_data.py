@@ -95,10 +95,9 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, *, context: int = CONTEX
                      prior_texts: float = PRIOR_TEXTS, threshold: float = GENERALISE_FROM) -> DataFrame:
     """Terms that reveal a protected value beside them, as ``text_id``, ``start``, ``end`` and ``disclosure``.
 
-    ``docs`` has ``text_id`` and ``text`` of every document, ``found`` those with
-    ``values``. A term is a word of four letters or more within ``context``
-    characters of the value. Equal texts count once for a pair; how common a
-    term is counts over all documents. The chance of the value given the term is
+    ``docs`` has ``text_id`` and ``text`` of every different text, ``found`` those
+    with ``values``; copies don't count. A term is a word of four letters or more within ``context``
+    characters of the value. The chance of the value given the term is
     smoothed by ``prior_texts`` further texts that hold the value as often as any
     text does, so values in a single text are measured too.
     """
@@ -146,7 +145,7 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
         "key", "text_id", F.col("text_").alias("text"))
     found = stored(texts.withColumn("values", protected_values(F.col("text"))).where(F.size("values") > 0),
                    "protected-values")
-    terms = disclosing_terms(texts.select("text_id", "text"), found).groupBy("text_id").agg(F.collect_list(F.struct(
+    terms = disclosing_terms(texts.select("text_id", "text").dropDuplicates(["text_id"]), found).groupBy("text_id").agg(F.collect_list(F.struct(
         "start", F.lit(KINDS.index("term")).alias("rank"), F.lit("term").alias("kind"), "end",
         F.lit(None).cast("string").alias("value"), "disclosure")).alias("terms"))
     kind = "array<struct<start:int,rank:int,kind:string,end:int,value:string,disclosure:double>>"

@@ -184,6 +184,18 @@ def test_terms_disclose_a_value_of_a_single_text(spark):
     assert clean[0] == "their [TERM] [TERM] has the address [IP] there" and clean[1] == rows[1]
 
 
+def test_copies_do_not_change_what_a_term_discloses(spark):
+    # Names and addresses made up for the test.
+    rows = [f"{made_up_words(i, 3)} Zorblax has 10.1.2.3" for i in range(4)] + [made_up_words(i, 30) for i in range(100, 700)]
+
+    def spans(copies):
+        docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows) for _ in range(copies if i < 4 else 1)], "doc_id long, text string")
+        return {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+
+    once = spans(1)
+    assert "Zorblax" in {rows[0][s.start:s.end] for s in once[0]} and spans(100) == once
+
+
 def test_toxicity_learns_words_from_documents_and_finds_their_sentences(spark, empty):
     # Invented words stand for insults.
     draw = random.Random(8)
