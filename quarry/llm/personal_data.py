@@ -34,12 +34,14 @@ TERM = r"(?<![\p{L}])\p{L}{4,}+"
 CONTEXT_CHARACTERS = 60
 #: How many texts without knowledge of a term its estimate starts from, so that chance neighbours count for less.
 PRIOR_TEXTS = 1.0
+#: Hashes that tell rows apart before a join, so the table of them has a bounded size.
+MARKS = 1 << 20
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 
 _FOUND = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
-def _spans(text: Column, pattern: str) -> Column:
+def _spans(text: Column, pattern: str | Column) -> Column:
     """Start, end and value of all matches, from the matches and the text between them."""
     places = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
@@ -91,43 +93,66 @@ def _values(text: Column, kind: str, rank: int) -> Column:
         s["value"].alias("value")))).otherwise(F.array().cast(_FOUND))
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame, *, context: int = CONTEXT_CHARACTERS,
-                     prior_texts: float = PRIOR_TEXTS, threshold: float = GENERALISE_FROM) -> DataFrame:
-    """Terms that reveal a protected value beside them, as ``text_id``, ``start``, ``end`` and ``disclosure``.
+def disclosing_terms(texts: DataFrame, *, context: int = CONTEXT_CHARACTERS, prior_texts: float = PRIOR_TEXTS,
+                     threshold: float = GENERALISE_FROM) -> DataFrame:
+    """Each ``term`` that reveals a protected value beside it, and its ``disclosure``.
 
-    ``docs`` has ``text_id`` and ``text`` of every different text, ``found`` those
-    with ``values``; copies don't count. A term is a word of four letters or more within ``context``
-    characters of the value. The chance of the value given the term is
-    smoothed by ``prior_texts`` further texts that hold the value as often as any
-    text does, so values in a single text are measured too.
+    ``texts`` has ``text_id``, ``text`` and ``values`` of every different text,
+    so copies don't count. A term is a word of four letters or more that lies, at
+    least in part, within ``context`` characters of the value. The chance of the
+    value given the term is smoothed by ``prior_texts`` further texts that hold
+    the value as often as any text does, so values in a single text are measured too.
     """
-    texts = found.dropDuplicates(["text_id"])
-    mentions = texts.select("text_id", "text", F.explode("values").alias("v"))
-    before = F.greatest(F.lit(0), F.col("v.start") - context)
-    sides = F.array(
-        F.struct(before.alias("at"), F.substring("text", before + 1, F.col("v.start") - before).alias("side")),
-        F.struct(F.col("v.end").alias("at"), F.substring("text", F.col("v.end") + 1, F.lit(context)).alias("side")))
-    near = (mentions.select("text_id", F.lower("v.value").alias("value"), F.explode(sides).alias("s"))
-            .select("text_id", "value", "s.at", F.explode(_spans(F.col("s.side"), TERM)).alias("t"))
-            .select("text_id", "value", F.lower("t.value").alias("term"),
-                    (F.col("at") + F.col("t.start")).alias("start"), (F.col("at") + F.col("t.end")).alias("end")))
-    near = stored(near, "disclosure-contexts")
-
-    pairs = near.select("value", "term", "text_id").distinct().groupBy("value", "term").agg(
+    mentions = texts.where(F.size("values") > 0).select(
+        "text_id", _lowered(F.col("text")).alias("text"), F.explode("values").alias("v"))
+    side = rf"(?s)^.{{0,{context}}}\p{{L}}*+"  # ends with a whole word
+    before = F.reverse(F.regexp_extract(F.reverse(F.substring("text", F.lit(1), F.col("v.start"))), side, 0))
+    after = F.regexp_extract(F.substring("text", F.col("v.end") + 1, F.length("text")), side, 0)
+    near = stored(mentions.select("text_id", F.lower("v.value").alias("value"), F.concat(
+        *[F.regexp_extract_all(s, F.lit(TERM), F.lit(0)) for s in (before, after)]).alias("terms")), "disclosure-contexts")
+
+    pairs = near.select("value", F.explode("terms").alias("term"), "text_id").distinct().groupBy("value", "term").agg(
         F.count("*").alias("together"))
     values = near.select("value", "text_id").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    terms = docs.select(F.explode(words).alias("term")).where(F.length("term") >= 4).groupBy("term").agg(
-        F.count("*").alias("of_term"))
-    total = docs.count()
-    measured = (pairs.join(values, "value").join(terms, "term")
-                .withColumn("share", F.col("of_value") / F.lit(float(total)))
-                .withColumn("known", (F.col("together") + prior_texts * F.col("share")) / (F.col("of_term") + prior_texts))
-                .withColumn("information", -F.log("share"))
-                .withColumn("disclosure", F.log(F.col("known") / F.col("share")) / F.col("information"))
-                .where((F.col("information") > 0) & (F.col("disclosure") >= threshold)))
-    return near.join(measured.select("value", "term", "disclosure"), ["value", "term"]).groupBy(
-        "text_id", "start", "end").agg(F.max("disclosure").alias("disclosure"))
+    terms = _words(texts).groupBy("term").agg(F.count("*").alias("of_term"))
+    total = texts.count()
+    return (pairs.join(values, "value").join(terms, "term")
+            .withColumn("share", F.col("of_value") / F.lit(float(total)))
+            .withColumn("known", (F.col("together") + prior_texts * F.col("share")) / (F.col("of_term") + prior_texts))
+            .withColumn("information", -F.log("share"))
+            .withColumn("disclosure", F.log(F.col("known") / F.col("share")) / F.col("information"))
+            .where((F.col("information") > 0) & (F.col("disclosure") >= threshold))
+            .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+
+
+def _lowered(text: Column) -> Column:
+    """Lower case with all places kept: only this capital would grow."""
+    return F.lower(F.replace(text, F.lit("\u0130"), F.lit("i")))
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """The different words of each text that can be terms."""
+    words = F.array_distinct(F.split(_lowered(F.col("text")), r"[^\p{L}]+"))
+    return texts.select("text_id", F.explode(words).alias("term")).where(F.length("term") >= 4)
+
+
+def _maybe_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those that a join with ``wanted`` would drop, so that they needn't be moved for it."""
+    mark = F.pmod(F.xxhash64(column), F.lit(MARKS)).alias("mark")
+    return rows.select("*", mark).join(F.broadcast(wanted.select(mark).distinct()), "mark", "left_semi").drop("mark")
+
+
+def term_places(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of the ``terms`` in ``texts``, as ``text_id`` and an array ``terms``; texts without any are left out."""
+    terms = stored(terms, "disclosing-terms")
+    held = stored(_maybe_in(_words(texts), terms, "term").join(terms, "term").groupBy("text_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("held")), "texts-with-terms")
+    any_term = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys("held"), "|"), F.lit(r")(?!\p{L})"))
+    return _maybe_in(texts.select("text_id", "text"), held, "text_id").join(held, "text_id").select(
+        "text_id", F.transform(_spans(_lowered(F.col("text")), any_term), lambda s: F.struct(
+            s["start"].alias("start"), F.lit(KINDS.index("term")).alias("rank"), F.lit("term").alias("kind"),
+            s["end"].alias("end"), F.lit(None).cast("string").alias("value"),
+            F.element_at("held", s["value"]).alias("disclosure"))).alias("terms"))
 
 
 def _identified(docs: DataFrame, text: str) -> DataFrame:
@@ -139,19 +164,18 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     """Per row its key and ``spans``: kind, start, end, value and disclosure of everything to hide.
 
     Spans are ordered by start, then kind (email, ip, card, phone, term), and
-    may overlap. Null and empty texts have none. Repeated rows have equal spans.
+    may overlap. A disclosing term is listed wherever it stands, also in texts
+    without the value. Null and empty texts have none. Repeated rows have equal spans.
     """
     texts = _identified(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text").select(
         "key", "text_id", F.col("text_").alias("text"))
-    found = stored(texts.withColumn("values", protected_values(F.col("text"))).where(F.size("values") > 0),
-                   "protected-values")
-    terms = disclosing_terms(texts.select("text_id", "text").dropDuplicates(["text_id"]), found).groupBy("text_id").agg(F.collect_list(F.struct(
-        "start", F.lit(KINDS.index("term")).alias("rank"), F.lit("term").alias("kind"), "end",
-        F.lit(None).cast("string").alias("value"), "disclosure")).alias("terms"))
+    different = stored(texts.select("text_id", "text").dropDuplicates(["text_id"]).withColumn(
+        "values", protected_values(F.col("text"))), "different-texts")
+    terms = term_places(different, disclosing_terms(different))
     kind = "array<struct<start:int,rank:int,kind:string,end:int,value:string,disclosure:double>>"
     base = F.transform("values", lambda v: F.struct(
         v["start"], v["rank"], v["kind"], v["end"], v["value"], F.lit(1.0))).cast(kind)
-    spans = found.select("text_id", "values").dropDuplicates(["text_id"]).join(terms, "text_id", "left").select(
+    spans = different.select("text_id", "values").join(terms, "text_id", "left").select(
         "text_id", F.array_sort(F.concat(base, F.coalesce(F.col("terms").cast(kind), F.array().cast(kind)))).alias("spans"))
     return texts.select("key", "text_id").join(spans, "text_id", "left").select(
         F.col("key").alias(key), "text_id", F.coalesce("spans", F.array().cast(kind)).alias("spans"))

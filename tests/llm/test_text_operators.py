@@ -184,6 +184,18 @@ def test_terms_disclose_a_value_of_a_single_text(spark):
     assert clean[0] == "their [TERM] [TERM] has the address [IP] there" and clean[1] == rows[1]
 
 
+def test_disclosing_terms_are_hidden_wherever_they_stand(spark):
+    # Names and addresses made up for the test.
+    far = "their word and " * 9
+    rows = [f"Zorblax {far}has 10.1.2.3 and İ ZORBLAX", f"then zorblax, not Zorblaxes; {far}",
+            f"Quibblewickington {'their and ' * 5}10.7.7.7"]  # the context ends within the name
+    rows += [f"their word {made_up_words(i, 9)}" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.hide_personal_data(docs).collect()}
+    assert clean[0] == f"[TERM] {far}has [IP] and İ [TERM]" and clean[1] == f"then [TERM], not Zorblaxes; {far}"
+    assert clean[2] == f"[TERM] {'their and ' * 5}[IP]" and clean[3] == rows[3]
+
+
 def test_copies_do_not_change_what_a_term_discloses(spark):
     # Names and addresses made up for the test.
     rows = [f"{made_up_words(i, 3)} Zorblax has 10.1.2.3" for i in range(4)] + [made_up_words(i, 30) for i in range(100, 700)]
