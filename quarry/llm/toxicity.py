@@ -64,18 +64,25 @@ class SentenceModel:
         return sum(own) if own else None
 
     def score(self, text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
-        """The chance that any sentence is toxic, and start, end and score of those with weighted words."""
+        """The chance that any sentence is toxic, and start, end and score of those with weighted words.
+
+        Sentences whose words don't speak for toxicity count as one, so that length alone never adds up.
+        """
         text = text or ""
         lower = text.lower()
         if len(lower) != len(text):  # a few capitals grow when lowered; keep places right
             lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-        found, clean = [], 0
+        found, silence, quiet = [], 0.0, False
         for m in _SENTENCE.finditer(lower):
-            if (weight := self._weight(_WORD.findall(m[0]))) is None:
-                clean += 1
+            weight = self._weight(_WORD.findall(m[0]))
+            if weight is not None:
+                found.append((m.start(), m.end(), p := float(1 / (1 + np.exp(-self.bias - weight)))))
+            if weight is None or weight <= 0:
+                quiet = True
             else:
-                found.append((m.start(), m.end(), float(1 / (1 + np.exp(-self.bias - weight)))))
-        silence = sum(np.log1p(-min(p, 1 - 1e-12)) for _, _, p in found) - max(clean, not found) * np.logaddexp(0, self.bias)
+                silence += np.log1p(-min(p, 1 - 1e-12))
+        if quiet or not found:  # once, however many there are: length is no sign
+            silence -= np.logaddexp(0, self.bias)
         return float(-np.expm1(silence)), found
 
 

@@ -230,3 +230,10 @@ def test_toxicity_learns_words_from_documents_and_finds_their_sentences(spark, e
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(odd, model).collect())
     nothing = toxicity.train(empty, docs.drop("text"))
     assert toxicity.score_toxicity(odd, nothing).where("score >= 0.7").count() == 0
+
+
+def test_length_alone_does_not_make_a_text_toxic():
+    model = toxicity.SentenceModel(-7.0, {"snarkwit": 9.0, "kindly": -0.5})  # an invented word stands for an insult
+    clean = "Plain words. They say kindly so. "
+    assert model.score(clean * 20000)[0] == model.score(clean)[0] < 0.01
+    assert model.score(clean * 20000 + "You snarkwit.")[0] > toxicity.THRESHOLD
