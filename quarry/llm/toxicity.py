@@ -14,7 +14,6 @@ from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -154,8 +153,9 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
           most_documents: int = TRAINING_DOCUMENTS, most_characters: int = TRAINING_CHARACTERS) -> SentenceModel:
     """Fit a model on labelled documents that aren't held out.
 
-    At most ``most_documents`` take part, chosen by the hash of their ids, and
-    of these the first ``most_characters`` in that order, always whole texts.
+    At most ``most_documents`` take part, chosen by the hash of their ids. In that
+    order whole texts fill up ``most_characters``; one that no longer fits is
+    left out, and those after it still take part.
     Rows without text, id or label take no part.
     """
     marked = labels.select(F.col(key), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
@@ -164,10 +164,14 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
     rows = (docs.select(F.col(key), F.col(text).alias("text")).where(F.col("text").isNotNull())
             .join(F.broadcast(chosen), key)  # at most most_documents small rows
             .withColumn("n", F.length("text")).repartition(8, "place"))
-    budget = rows.select("place", "n").toPandas().sort_values("place")
-    last = budget.place[budget.n.cumsum() <= most_characters].max()
-    sample = rows.where(F.col("place") <= F.lit(int(last))).select("text", "label").toPandas() if len(budget) and last == last \
-        else pd.DataFrame({"text": [], "label": []})
+    sizes = rows.groupBy("place").agg(F.sum("n").alias("n")).toPandas().sort_values("place")  # most_documents at most
+    taken, left = [], most_characters
+    for place, n in zip(sizes.place.tolist(), sizes.n.tolist()):
+        if n <= left:
+            taken.append((place,))
+            left -= n
+    fitting = F.broadcast(docs.sparkSession.createDataFrame(taken, "place long"))
+    sample = rows.join(fitting, "place").select("text", "label").toPandas()
     return fit_sentence_model(list(sample.text), list(sample.label))
 
 

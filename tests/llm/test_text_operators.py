@@ -237,3 +237,13 @@ def test_length_alone_does_not_make_a_text_toxic():
     clean = "Plain words. They say kindly so. "
     assert model.score(clean * 20000)[0] == model.score(clean)[0] < 0.01
     assert model.score(clean * 20000 + "You snarkwit.")[0] > toxicity.THRESHOLD
+
+
+def test_a_text_beyond_the_budget_leaves_the_others_to_train_on(spark):
+    # Invented words stand for insults.
+    rows = [(i, made_up_words(i, 8) + " snarkwit" * (i % 4 == 0), int(i % 4 == 0)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    first = docs.where(~toxicity.held_out("doc_id")).orderBy(F.xxhash64("doc_id")).first().doc_id
+    docs = docs.withColumn("text", F.when(F.col("doc_id") == first, F.repeat(F.lit("long "), 10000)).otherwise(F.col("text")))
+    model = toxicity.train(docs.drop("toxic"), docs.drop("text"), most_characters=40_000)
+    assert model.score("a snarkwit")[0] > toxicity.THRESHOLD > model.score("a b")[0]
