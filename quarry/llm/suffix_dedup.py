@@ -31,8 +31,9 @@ _RUN = "first int, count int, anchor int, gram long, content long"
 
 
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Texts by content; repeated rows of one key stay apart from other keys' rows."""
-    return docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    """Texts under a ``key`` of their own for each row, stored so that it never changes, with the given one beside it."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("key"), F.col(key).alias("given"),
+                              F.coalesce(F.col(text), F.lit("")).alias("text")), "numbered-texts")
 
 
 def _runs(texts: DataFrame) -> DataFrame:
@@ -51,14 +52,14 @@ def _runs(texts: DataFrame) -> DataFrame:
 
 def _packed(texts: DataFrame) -> DataFrame:
     """Texts compressed for the way through a shuffle."""
-    schema = T.StructType([texts.schema["key"], T.StructField("packed", T.BinaryType())])
+    schema = T.StructType([texts.schema["key"], texts.schema["given"], T.StructField("packed", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
 
         pack = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("given"), pa.array(
                 [pack(t) for t in batch.column("text").cast(pa.binary()).to_pylist()], pa.binary())], names=schema.names)
 
     return texts.mapInArrow(run, schema)
@@ -169,8 +170,7 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     byte and end of each removed run) and ``kept``, the bytes that are left; a
     cut can fall inside a character. All copies of a passage go, the first
     included, and overlapping copies within one text count. Null texts are
-    empty. Rows are told apart by key; keys that repeat count as different texts
-    with common cuts, so give repeated rows keys of their own before.
+    empty. Every row is a text of its own, also where keys repeat or are null.
     """
     texts = _texts(docs, key, text)
     runs = _runs(texts)
@@ -201,7 +201,8 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     cuts = whole.union(copied).union(partial).groupBy("key").agg(
         F.collect_list(F.col("first") + F.col("start")).alias("starts"),
         F.collect_list(F.col("first") + F.col("end") + (WINDOW - 1)).alias("ends"))
-    return _without(packed.join(cuts, "key", "left")).withColumnRenamed("key", key)
+    return _without(packed.join(cuts, "key", "left").select(
+        F.col("given").alias("key"), "packed", "starts", "ends")).withColumnRenamed("key", key)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

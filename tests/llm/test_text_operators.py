@@ -247,3 +247,11 @@ def test_a_text_beyond_the_budget_leaves_the_others_to_train_on(spark):
     docs = docs.withColumn("text", F.when(F.col("doc_id") == first, F.repeat(F.lit("long "), 10000)).otherwise(F.col("text")))
     model = toxicity.train(docs.drop("toxic"), docs.drop("text"), most_characters=40_000)
     assert model.score("a snarkwit")[0] > toxicity.THRESHOLD > model.score("a b")[0]
+
+
+def test_passages_shared_with_rows_without_key_go_from_all(spark):
+    shared, other = made_up_words(1, 100), made_up_words(2, 100)
+    rows = [(None, f"an {shared}"), (None, f"two {other}"), (3, f"three {shared} end"), (4, f"four {other} end"), (4, made_up_words(3, 100))]
+    got = suffix_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id or 0, len(r.kept)) for r in got)
+    assert kept == [(0, 2), (0, 3), (3, 9), (4, 8), (4, len(rows[4][1]))]
