@@ -177,10 +177,10 @@ def write_report(report: DataFrame, path: str, single_file: bool = True) -> None
 
 def gradebook_report(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """The fixed-width report of all students, the top student and the lowest student; also
-    written as one ordered text file."""
+    written as one ordered text output, whose part files follow each other by name."""
     lines = grade_lines(spark, tables_dir)
     report = report_lines(scorecard(lines).cache(), extremes(lines)).cache()
-    write_report(report, out_path or run_dir(spark, "gradebook_report"))
+    write_report(report, out_path or run_dir(spark, "gradebook_report"), single_file=False)
     return report
 
 

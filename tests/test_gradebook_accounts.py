@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from quarry.plans import accounts as A
@@ -102,6 +104,20 @@ def test_report_written_in_order(spark, scratch):
     assert text == GOLDEN_REPORT["card"] + GOLDEN_REPORT["top"] + GOLDEN_REPORT["lowest"]
 
 
+def test_report_of_many_students_is_written_by_several_tasks_in_order(spark, scratch):
+    rows = [("a.csv", 1, "StudentID,Name,C1")] + [("a.csv", i + 2, f"{i},N{i},{i % 100}") for i in range(500)]
+    spark.createDataFrame(rows, "file string, line_no int, line string").write.parquet(f"{scratch}/grade_lines.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few lines become one part
+    try:
+        report = G.gradebook_report(spark, scratch, f"{scratch}/r").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    from quarry.sources.sinks import current_version
+    parts = sorted(Path(current_version(spark, f"{scratch}/r")).glob("part-*"))
+    want = sorted(report, key=lambda r: (G.SECTION_ORDER.index(r["section"]), r["line_no"]))
+    assert len(parts) > 1 and "".join(p.read_text() for p in parts).splitlines() == [r["line"] for r in want]
+
+
 def test_account_lines_ragged_and_comments(spark):
     # Account-file lines made up for the test (no real accounts or hosts).
     rows = [("h1", 1, "# comment"), ("h1", 2, ""), ("h1", 3, "a:x:1:1:A, Room 1:/home/a:/bin/bash  "),
