@@ -28,8 +28,8 @@ LINK_PERCENT = 90
 FRAGMENTS = 8
 #: Members of a group of equal segments with which all others are compared first.
 LEADERS = 4
-#: N-grams in a block of members of a large group. One task compares two blocks.
-BLOCK_NGRAMS = 1_000_000
+#: N-grams in a block of members of a large group. One task compares the sketches of two blocks.
+BLOCK_NGRAMS = 20_000_000
 
 _SLICE_BYTES = 2 << 20
 _KNOWN_WORDS = 200_000
@@ -131,76 +131,81 @@ def segmented(docs: DataFrame, *, key: str, text: str, words: int, percent: int)
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, schema)
 
 
-def _fragments(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, words: int) -> DataFrame:
-    """The n-grams of the ``wanted`` sets (set_id, key), a row for each fragment, empty ones included."""
+def odd_sketch(ngrams: np.ndarray) -> np.ndarray:
+    """A bitmap, set where an odd number of n-grams falls, of 8 to 16 bits for each of them.
+
+    Two bitmaps differ in no more bits than their sets in n-grams. A bitmap's
+    halves, combined by exclusive or, are the bitmap of half the size.
+    """
+    size = max(64, 8 << (len(ngrams) - 1).bit_length())
+    return np.packbits((np.bincount((_mixed(ngrams) % np.uint64(size)).astype(np.int64), minlength=size) & 1).astype(np.uint8))
+
+
+def _whole_sets(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, words: int) -> DataFrame:
+    """For each ``wanted`` set (node, set_id, key) its sketch and its n-grams, cut into fragments."""
     starts = (np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
-            ids, parts = [], []
-            for own in ngram_sets(batch.column("text").cast(pa.binary()).to_pylist(), words):
-                ids += [_set_id(own)] * FRAGMENTS
-                parts += np.split(own.view(np.int64), np.searchsorted(own, starts))
+            sets = list(ngram_sets(batch.column("text").cast(pa.binary()).to_pylist(), words))
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids, pa.binary()), pa.array([*range(FRAGMENTS)] * batch.num_rows, pa.int32()),
-                pa.array(parts, pa.list_(pa.int64()))], names=["set_id", "fragment", "ngrams"])
+                pa.array(map(_set_id, sets), pa.binary()), pa.array([odd_sketch(own).tobytes() for own in sets], pa.binary()),
+                pa.array([np.split(own.view(np.int64), np.searchsorted(own, starts)) for own in sets],
+                         pa.list_(pa.list_(pa.int64())))], names=["set_id", "sketch", "fragments"])
 
     texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
     chosen = texts.join(wanted, F.col("_key").eqNullSafe(F.col("key")), "left_semi").select("text")
-    return (chosen.mapInArrow(run, "set_id binary, fragment int, ngrams array<long>")
-            .join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id", "fragment"]))
+    found = chosen.mapInArrow(run, "set_id binary, sketch binary, fragments array<array<long>>")
+    return found.join(wanted.select("set_id", "node"), "set_id").drop("set_id").dropDuplicates(["node"])
 
 
-def _linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that link, from the overlaps counted in each fragment."""
-    own = parts.select(F.col("set_id").alias("a"), "fragment", F.col("ngrams").alias("own"))
-    other = parts.select(F.col("set_id").alias("b"), "fragment", F.col("ngrams").alias("other"))
+    parts = sets.select("node", F.posexplode("fragments").alias("fragment", "ngrams"))
+    own = parts.select(F.col("node").alias("a"), "fragment", F.col("ngrams").alias("own"))
+    other = parts.select(F.col("node").alias("b"), "fragment", F.col("ngrams").alias("other"))
     return (pairs.join(own, "a").join(other, ["b", "fragment"]).groupBy("a", "b").agg(
         F.sum(F.size(F.array_intersect("own", "other"))).alias("common"), F.sum(F.size("own") + F.size("other")).alias("sizes"))
         .where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b"))
 
 
-def _linked_in_groups(members: DataFrame, parts: DataFrame, percent: int, block_ngrams: int) -> DataFrame:
-    """Links between members (segment, set_id, component, n_shingles) of a group that lie in different components.
+def _possible_links(members: DataFrame, percent: int, block_ngrams: int, nearest: bool) -> DataFrame:
+    """Pairs of a group (segment) that lie in different components and that their sketches don't rule out.
 
-    Large groups are cut into blocks; each pair of blocks is compared by itself.
-    A member's overlaps with all others of a block are counted at once, and
-    links within one component are left out as soon as they join nothing.
+    ``members`` has segment, node, component, n_shingles and sketch. With
+    ``nearest``, a member is paired with the nearest one of each other component
+    only. Large groups are cut into blocks; each pair of blocks is compared by itself.
     """
     blocks = members.groupBy("segment").agg(F.ceil(F.sum("n_shingles") / block_ngrams).cast("int").alias("blocks"))
-    placed = members.join(blocks, "segment").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")).withColumn(
+    placed = members.join(blocks, "segment").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn(
         "block", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
             F.least("own", other).alias("first"), F.greatest("own", other).alias("second")))))
 
     def run(group: pa.Table) -> pa.Table:
         block = group.column("block")[0].as_py()
-        rows = group.column("set_id").to_numpy()
-        sets, at, member = np.unique(rows, return_index=True, return_inverse=True)
-        component = np.unique(group.column("component").to_numpy()[at], return_inverse=True)[1]
-        sizes, of = (group.column(c).to_numpy()[at] for c in ("n_shingles", "own"))
-        ngrams = group.column("ngrams").combine_chunks()
-        owner = np.repeat(member, ngrams.value_lengths().to_numpy())
-        order = np.argsort(owner, kind="stable")
-        ids = np.unique(ngrams.flatten().to_numpy(), return_inverse=True)[1][order]
-        starts = np.searchsorted(owner[order], np.arange(len(sets) + 1))
-        here, links = np.zeros(len(ids), bool), []
-        for i in np.flatnonzero(of == block["first"]):
-            if (component == component[i]).all():
-                continue
-            own = ids[starts[i]:starts[i + 1]]
-            here[own] = True
-            common = np.add.reduceat(here[ids], starts[:-1], dtype=np.int64)
-            here[own] = False
-            near = (100 * common >= percent * (sizes + sizes[i] - common)) & (of == block["second"])
-            for j in np.flatnonzero(near):
-                if component[i] != component[j]:
-                    links.append((sets[i], sets[j]))
-                    component[component == component[j]] = component[i]
-        return pa.table({c: pa.array([link[k] for link in links], pa.binary()) for k, c in enumerate("ab")})
-
-    return placed.join(parts, "set_id").select(
-        "segment", "block", "own", "set_id", "component", "n_shingles", "ngrams").groupBy("segment", "block").applyInArrow(
-        run, "a binary, b binary")
+        columns = [group.column(c).to_numpy() for c in ("node", "component", "n_shingles", "own")]
+        sketches = group.column("sketch").to_pylist()
+        widths, pairs = np.array([len(s) for s in sketches]), []
+        for width in np.unique(widths):  # linked sets differ in size by less than two such steps
+            near = np.flatnonzero((widths == width) | (widths == 2 * width))
+            node, component, size, own = (c[near] for c in columns)
+            bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, width // 8)) for i in near])
+            narrow = widths[near] == width
+            for i in np.flatnonzero(narrow):
+                other = np.flatnonzero((component != component[i]) & (~narrow | (node > node[i])) & (
+                    own == (block["second"] if own[i] == block["first"] else block["first"])))
+                differ = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                possible = differ * (100 + percent) <= (size[other] + size[i]) * (100 - percent)
+                other = other[possible]
+                if nearest and len(other):
+                    other = other[np.argsort(differ[possible], kind="stable")]
+                    other = other[np.unique(component[other], return_index=True)[1]]
+                pairs += [(min(node[i], n), max(node[i], n)) for n in node[other]]
+        found = np.array(pairs, np.int64).reshape(-1, 2)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+    return placed.select("segment", "block", "own", "node", "component", "n_shingles", "sketch").groupBy(
+        "segment", "block").applyInArrow(run, "a long, b long").distinct()
 
 
 def ngram_components(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = NGRAM_WORDS,
@@ -212,41 +217,52 @@ def ngram_components(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     empty texts link with nothing and keep their own key. Equal sets are one
     node, so repeated rows, rows that repeat a key and rows without one are all
     linked by their texts; only a component without any key has none.
+    ``percent`` is 67 or more.
+
+    In each group of sets with an equal segment, all are compared with a few
+    leading ones. Groups that still hold several components are compared
+    pair by pair, by sketches that never rule out a link, first for the nearest pairs.
     """
     rows = stored(segmented(docs, key=key, text=text, words=words, percent=percent), "ngram-segments")
-    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
-    cut = rows.where("size(segments) > 0").dropDuplicates(["set_id"]).select(
-        "set_id", "key", "n_shingles", F.explode("segments").alias("segment"))
-    shared = cut.groupBy("segment").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(cut.join(shared, "segment"), "ngram-groups")
-
-    reach = members.groupBy("set_id").agg(F.sum("size").alias("reach"))
-    ranked = members.join(reach, "set_id").withColumn("rank", F.row_number().over(
-        Window.partitionBy("segment").orderBy(F.desc("reach"), "set_id"))).where(F.col("rank") <= leaders)
-    leading = ranked.select("segment", F.col("set_id").alias("leader"), F.col("n_shingles").alias("leader_n"))
+    sets = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(
+        F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("segments").alias("segments")).withColumn(
+        "node", F.monotonically_increasing_id()), "ngram-sets")
+    cut = sets.select("node", F.col("n_shingles").cast("int").alias("n_shingles"), F.explode("segments").alias("segment"))
+    members = stored(cut.withColumn("size", F.count("*").over(Window.partitionBy("segment"))).where("size > 1"), "ngram-groups")
+
+    reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
+    leading = members.join(reach, "node").withColumn("rank", F.row_number().over(
+        Window.partitionBy("segment").orderBy(F.desc("reach"), "node"))).where(F.col("rank") <= leaders).select(
+        "segment", F.col("node").alias("leader"), F.col("n_shingles").alias("leader_n"))
     similar_size = 100 * F.least("n_shingles", "leader_n") >= percent * F.greatest("n_shingles", "leader_n")
-    pairs = members.join(leading, "segment").where((F.col("set_id") != F.col("leader")) & similar_size).select(
-        F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
-    parts = stored(_fragments(docs, members.select("set_id", "key").distinct(), key=key, text=text, words=words), "ngram-fragments")
-    links = stored(_linked(pairs, parts, percent), "ngram-links")
+    pairs = members.join(leading, "segment").where((F.col("node") != F.col("leader")) & similar_size).select(
+        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    wanted = sets.select("node", "set_id", "key").join(reach, "node", "left_semi")
+    whole = stored(_whole_sets(docs, wanted, key=key, text=text, words=words), "ngram-whole-sets")
+    links = stored(_linked(pairs, whole, percent), "ngram-links")
     joined = components(links)
 
     def placed(groups: DataFrame) -> DataFrame:
-        return groups.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id"))
-
-    # Groups with the same members need one comparison only.
-    mixed = placed(members.where(F.col("size") > leaders)).groupBy("segment").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("set_id")).alias("x"), F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y")).where(
-        "least != most").groupBy("n", "x", "y").agg(F.min("segment").alias("segment")).select("segment")
-    rest = stored(_linked_in_groups(placed(members.join(mixed, "segment")), parts, percent, block_ngrams), "ngram-links")
-    if not rest.isEmpty():
-        joined = components(links.union(rest))
-
-    named = placed(sets)
+        return groups.join(joined.withColumnRenamed("node", "member"), F.col("node") == F.col("member"), "left").withColumn(
+            "component", F.coalesce("component", "node")).drop("member")
+
+    large = members.where(F.col("size") > leaders)
+    for nearest in (True, False):
+        mixed = placed(large).groupBy("segment").agg(
+            F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"),
+            F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).where(
+            "least != most").groupBy("n", "x", "y").agg(F.min("segment").alias("segment"))  # one for equal members
+        possible = _possible_links(placed(large.join(mixed.select("segment"), "segment")).join(
+            whole.select("node", "sketch"), "node"), percent, block_ngrams, nearest)
+        more = stored(_linked(possible, whole, percent), "ngram-links")
+        if not more.isEmpty():
+            links = links.union(more)
+            joined = components(links)
+
+    named = placed(sets.select("set_id", "key", "node"))
     least = named.groupBy("component").agg(F.min("key").alias("component_id"))
-    return rows.join(named.join(least, "component").select("set_id", "component_id"), "set_id", "left").select(
+    return rows.select("key", "n_shingles", "set_id").join(
+        named.join(least, "component").select("set_id", "component_id"), "set_id", "left").select(
         F.col("key").alias(key), "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
 

@@ -51,7 +51,7 @@ def made_rows():
     return list(enumerate(texts, 100))
 
 
-@pytest.mark.parametrize("leaders, block_ngrams, percent", [(4, 1_000_000, 90), (1, 700, 90), (1, 3000, 75)])
+@pytest.mark.parametrize("leaders, block_ngrams, percent", [(4, 20_000_000, 90), (1, 700, 90), (1, 3000, 75)])
 def test_components_equal_comparison_of_all_pairs(spark, leaders, block_ngrams, percent):
     rows = made_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
