@@ -2,11 +2,11 @@
 
 Addresses and numbers are matched by pattern. Removing them isn't enough where
 a neighbouring term occurs almost only beside one value: whoever knows the term
-knows the value. Co-occurrence over the whole corpus measures that. The
-information that a term gives about a value (their pointwise mutual
-information), as a share of all there is to know about it (its information
-content), is the term's disclosure. Terms above one threshold are generalised,
-those above a higher one are removed.
+knows the value. Co-occurrence over the whole corpus measures that. A term's
+disclosure is the chance of the value once the term is known; its negative
+logarithm is the information that is still missing. Terms that leave at most
+one bit open are generalised, those that leave a third of a bit are removed.
+Texts without the term change nothing, however many there are.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import stored, table
+from quarry.operators.joins import join_small
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
@@ -30,13 +31,14 @@ PATTERNS = {
 _SIGN = {"email": "@", "phone": "+"}
 _BYTE = "0*+(?:[0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
-TERM = r"(?<![\p{L}])\p{L}{4,}+"
+#: A term has 4 to so many letters.
+TERM_LETTERS = 100
+TERM = rf"(?<!\p{{L}})\p{{L}}{{4,{TERM_LETTERS}}}+(?!\p{{L}})"
 CONTEXT_CHARACTERS = 60
-#: How many texts without knowledge of a term its estimate starts from, so that chance neighbours count for less.
+#: How many further texts with the term but without the value its estimate starts from, so that chance neighbours count
+#: for less. Values of more texts meet more terms by chance: each doubling of their texts adds as many.
 PRIOR_TEXTS = 1.0
-#: Hashes that tell rows apart before a join, so the table of them has a bounded size.
-MARKS = 1 << 20
-GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
+GENERALISE_FROM, REMOVE_FROM = 0.5, 0.8
 
 _FOUND = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
@@ -98,31 +100,28 @@ def disclosing_terms(texts: DataFrame, *, context: int = CONTEXT_CHARACTERS, pri
     """Each ``term`` that reveals a protected value beside it, and its ``disclosure``.
 
     ``texts`` has ``text_id``, ``text`` and ``values`` of every different text,
-    so copies don't count. A term is a word of four letters or more that lies, at
-    least in part, within ``context`` characters of the value. The chance of the
-    value given the term is smoothed by ``prior_texts`` further texts that hold
-    the value as often as any text does, so values in a single text are measured too.
+    so copies don't count. A term is a word that lies, at least in part, within
+    ``context`` characters of the value. Its disclosure is the share of the texts
+    with the term in which it stands beside the value, smoothed by ``prior_texts``.
     """
-    mentions = texts.where(F.size("values") > 0).select(
-        "text_id", _lowered(F.col("text")).alias("text"), F.explode("values").alias("v"))
-    side = rf"(?s)^.{{0,{context}}}\p{{L}}*+"  # ends with a whole word
-    before = F.reverse(F.regexp_extract(F.reverse(F.substring("text", F.lit(1), F.col("v.start"))), side, 0))
-    after = F.regexp_extract(F.substring("text", F.col("v.end") + 1, F.length("text")), side, 0)
-    near = stored(mentions.select("text_id", F.lower("v.value").alias("value"), F.concat(
-        *[F.regexp_extract_all(s, F.lit(TERM), F.lit(0)) for s in (before, after)]).alias("terms")), "disclosure-contexts")
-
+    def terms_beside(v: Column) -> Column:
+        start = F.greatest(v["start"] - context - TERM_LETTERS, F.lit(0))
+        before = F.regexp_extract(F.substring("lowered", start + 1, v["start"] - start), rf"(?s)\p{{L}}*.{{0,{context}}}\z", 0)
+        after = F.regexp_extract(F.substring("lowered", v["end"] + 1, F.lit(context + TERM_LETTERS)), rf"(?s)^.{{0,{context}}}\p{{L}}*+", 0)
+        return F.concat(*[F.regexp_extract_all(side, F.lit(TERM), F.lit(0)) for side in (before, after)])
+
+    near = stored(texts.where(F.size("values") > 0).withColumn("lowered", _lowered(F.col("text"))).select("text_id", F.inline(
+        F.transform("values", lambda v: F.struct(F.lower(v["value"]).alias("value"), terms_beside(v).alias("terms"))))),
+        "disclosure-contexts")
+    values = near.select("value", "text_id").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
     pairs = near.select("value", F.explode("terms").alias("term"), "text_id").distinct().groupBy("value", "term").agg(
         F.count("*").alias("together"))
-    values = near.select("value", "text_id").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
-    terms = _words(texts).groupBy("term").agg(F.count("*").alias("of_term"))
-    total = texts.count()
+    neighbours = stored(pairs.select("term").distinct(), "disclosure-neighbours")
+    terms = join_small(_words(texts), neighbours, "term", "left_semi").groupBy("term").agg(F.count("*").alias("of_term"))
+    chance = prior_texts * (1 + F.log2("of_value"))
     return (pairs.join(values, "value").join(terms, "term")
-            .withColumn("share", F.col("of_value") / F.lit(float(total)))
-            .withColumn("known", (F.col("together") + prior_texts * F.col("share")) / (F.col("of_term") + prior_texts))
-            .withColumn("information", -F.log("share"))
-            .withColumn("disclosure", F.log(F.col("known") / F.col("share")) / F.col("information"))
-            .where((F.col("information") > 0) & (F.col("disclosure") >= threshold))
-            .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
+            .groupBy("term").agg(F.max(F.col("together") / (F.col("of_term") + chance)).alias("disclosure"))
+            .where(F.col("disclosure") >= threshold))
 
 
 def _lowered(text: Column) -> Column:
@@ -133,22 +132,16 @@ def _lowered(text: Column) -> Column:
 def _words(texts: DataFrame) -> DataFrame:
     """The different words of each text that can be terms."""
     words = F.array_distinct(F.split(_lowered(F.col("text")), r"[^\p{L}]+"))
-    return texts.select("text_id", F.explode(words).alias("term")).where(F.length("term") >= 4)
-
-
-def _maybe_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """``rows`` without most of those that a join with ``wanted`` would drop, so that they needn't be moved for it."""
-    mark = F.pmod(F.xxhash64(column), F.lit(MARKS)).alias("mark")
-    return rows.select("*", mark).join(F.broadcast(wanted.select(mark).distinct()), "mark", "left_semi").drop("mark")
+    return texts.select("text_id", F.explode(words).alias("term")).where(F.length("term").between(4, TERM_LETTERS))
 
 
 def term_places(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Every place of the ``terms`` in ``texts``, as ``text_id`` and an array ``terms``; texts without any are left out."""
     terms = stored(terms, "disclosing-terms")
-    held = stored(_maybe_in(_words(texts), terms, "term").join(terms, "term").groupBy("text_id").agg(
+    held = stored(join_small(_words(texts), terms, "term").groupBy("text_id").agg(
         F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("held")), "texts-with-terms")
     any_term = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys("held"), "|"), F.lit(r")(?!\p{L})"))
-    return _maybe_in(texts.select("text_id", "text"), held, "text_id").join(held, "text_id").select(
+    return join_small(texts.select("text_id", "text"), held, "text_id").select(
         "text_id", F.transform(_spans(_lowered(F.col("text")), any_term), lambda s: F.struct(
             s["start"].alias("start"), F.lit(KINDS.index("term")).alias("rank"), F.lit("term").alias("kind"),
             s["end"].alias("end"), F.lit(None).cast("string").alias("value"),

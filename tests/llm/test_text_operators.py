@@ -190,12 +190,25 @@ def test_disclosing_terms_are_hidden_wherever_they_stand(spark):
     rows = [f"Zorblax {far}has 10.1.2.3 and İ ZORBLAX", f"then zorblax, not Zorblaxes; {far}",
             f"Quibblewickington {'their and ' * 5}10.7.7.7"]  # the context ends within the name
     rows += [f"their word {made_up_words(i, 9)}" for i in range(600)]
+    rows += [f"{made_up_words(i, 9)} and Zorblax: 10.1.2.3" for i in range(900, 903)]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     clean = {r.doc_id: r.text for r in personal_data.hide_personal_data(docs).collect()}
     assert clean[0] == f"[TERM] {far}has [IP] and İ [TERM]" and clean[1] == f"then [TERM], not Zorblaxes; {far}"
     assert clean[2] == f"[TERM] {'their and ' * 5}[IP]" and clean[3] == rows[3]
 
 
+def test_unrelated_texts_do_not_change_what_a_term_discloses(spark):
+    # Names and addresses made up for the test.
+    rows = [f"{made_up_words(i, 9)} agent Zorblax{'abcdefg'[i % 7]} has 10.1.2.{i % 7} there" for i in range(20)]
+
+    def spans(others):
+        docs = spark.createDataFrame(list(enumerate([*rows, *(f"x{i}y " * 30 for i in range(others))])), "doc_id long, text string")
+        return {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect() if r.doc_id < 20}
+
+    few = spans(30)
+    assert any(s.kind == "term" for own in few.values() for s in own) and spans(3000) == few
+
+
 def test_copies_do_not_change_what_a_term_discloses(spark):
     # Names and addresses made up for the test.
     rows = [f"{made_up_words(i, 3)} Zorblax has 10.1.2.3" for i in range(4)] + [made_up_words(i, 30) for i in range(100, 700)]
