@@ -152,3 +152,17 @@ def fit_pipeline(train: DataFrame, stages) -> PipelineModel:
         return Pipeline(stages=list(stages)).fit(data)
     finally:
         data.unpersist()
+
+
+def fit_weighted_tree_regressor(cells: DataFrame, features, label: str, weight: str, seed: int = 42,
+                                max_depth: int = 5) -> PipelineModel:
+    """Trains a regression tree on one row per combination of features, with its mean label and number of rows.
+
+    Rows with equal features can't be split, and how much their labels differ
+    adds the same to every split. The best splits are therefore those of the
+    single rows, while the training size stays bounded by the combinations.
+    """
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    tree = DecisionTreeRegressor(featuresCol="_features", labelCol=label, weightCol=weight, predictionCol="prediction",
+                                 maxDepth=max_depth, seed=seed).fit(assembler.transform(cells))
+    return PipelineModel(stages=[assembler, tree])

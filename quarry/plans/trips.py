@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.rows import expand_multiples, smaller_of
 from quarry.operators.aggregates import approx_quantiles, exact_quantiles, latest_per_key
+from quarry.operators.distributions import binned_density
 from quarry.operators.frequency import (rank_rows, sort_counts, top_k, top_k_on_day,
                                         top_k_per_day, value_counts)
 from quarry.operators.sampling import keyed_split
@@ -457,3 +458,8 @@ SELECT day, count(a) AS closed_trips, CAST(coalesce(sum(a), 0) AS DECIMAL(18,2))
        CAST(coalesce(sum(b), 0) - coalesce(sum(a), 0) AS DECIMAL(18,2)) AS amount_change
 FROM closed FULL JOIN now USING (trip_id, day) GROUP BY day
 """
+
+
+def trip_amount_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How total amounts are distributed for each passenger count, as 100 points of a density curve."""
+    return binned_density(trips(spark, tables_dir), "passenger_count", "total_amount")
