@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -44,10 +45,22 @@ class Block:
     main: bool = False
 
 
+def _markup(page: str) -> Iterator[re.Match]:
+    """All markup of a page. Where no ``>`` follows, only a comment can start, so unclosed tags aren't searched again and again."""
+    last, at = page.rfind(">"), page.find("<")
+    while at >= 0:
+        m = _MARKUP.match(page, at) if at < last or page.startswith("<!--", at) else None
+        if m:
+            yield m
+        at = page.find("<", m.end() if m else at + 1)
+
+
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, each with what describes it."""
     out: list[Block] = []
-    stack: list[tuple[str, list[str], str]] = []
+    stack: list[tuple[str, list[str], str]] = []  # tag, features it gives to all text inside, mark of the nearest marked element
+    open_: dict[str, int] = {}  # how often each tag is in the stack
+    around: dict[str, int] = {}  # and each feature
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -63,15 +76,25 @@ def blocks(page: str) -> list[Block]:
             share = min(3, int(4 * linked / max(1, len("".join(parts).strip()))))
             own = {f"length {sum(len(text) > n for n in _LENGTHS)}", f"links {share}", f"ends {text[-1] in '.!?:;…'}",
                    f"copyright {'©' in text}", "inside " + (stack[-1][0] if stack else "")}
-            for tag, names, _ in stack:
-                own.add("under " + tag)
-                own.update("named " + name for name in names)
-            marks = [mark for _, _, mark in stack if mark]
-            out.append(Block(text, sorted(own), bool(marks) and marks[-1] == "main"))
+            out.append(Block(text, sorted(own.union(around)), bool(stack) and stack[-1][2] == "main"))
         parts.clear()
         linked = 0
 
-    for m in _MARKUP.finditer(page):
+    def count(counts: dict[str, int], of: str, change: int) -> None:
+        now = counts.get(of, 0) + change
+        if now:
+            counts[of] = now
+        else:
+            del counts[of]
+
+    def leave() -> str:
+        tag, features, _ = stack.pop()
+        count(open_, tag, -1)
+        for feature in features:
+            count(around, feature, -1)
+        return tag
+
+    for m in _markup(page):
         add(page[at:m.start()])
         at = m.end()
         tag, attributes = (m[3] or "").lower(), m[4] or ""
@@ -84,17 +107,21 @@ def blocks(page: str) -> list[Block]:
             continue
         close()
         in_link = False
-        open_ = [t for t, _, _ in stack]
         if m[2]:
-            if tag in open_:
-                del stack[len(open_) - 1 - open_[::-1].index(tag):]
+            while tag in open_ and leave() != tag:
+                pass
         elif tag not in VOID:
-            if tag in _ENDS_ITSELF and open_ and open_[-1] == tag:
-                stack.pop()
+            if tag in _ENDS_ITSELF and stack and stack[-1][0] == tag:
+                leave()
             names = [w for found in _NAMED.findall(attributes) for w in _LETTERS.findall("".join(found[1:]).lower())]
             if _HIDDEN.search(attributes):
                 names.append("hidden")
-            stack.append((tag, names, "main" if "data-main" in attributes else "other" if "data-other" in attributes else ""))
+            features = ["under " + tag, *("named " + name for name in set(names))]
+            mark = "main" if "data-main" in attributes else "other" if "data-other" in attributes else stack[-1][2] if stack else ""
+            stack.append((tag, features, mark))
+            count(open_, tag, 1)
+            for feature in features:
+                count(around, feature, 1)
     add(page[at:])
     close()
     return out

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -78,3 +79,12 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
         kept = stage(spark, docs, small_dir)
         assert kept.columns == docs.columns and 0.5 * docs.count() < kept.count() <= docs.count()
         assert stage(spark, docs.limit(0), small_dir).count() == 0
+
+
+def test_broken_markup_takes_time_in_proportion():
+    # Pages made up for the test, deliberately broken.
+    pages = ["text " + "<a " * 300_000, "<div>x" * 20_000, "<p>a</p>" + "<" * 300_000 + "<!-- > --> b"]
+    start = time.perf_counter()
+    found = [main_text.blocks(page) for page in pages]
+    assert time.perf_counter() - start < 20  # searching on from each tag would take hours
+    assert [len(own) for own in found] == [1, 20_000, 2]
