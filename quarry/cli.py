@@ -13,11 +13,11 @@ import argparse
 import inspect
 import sys
 
-from quarry.plans import accounts, cars, fares, gradebook, trip_files, trips, wine
+from quarry.plans import accounts, cars, deliveries, fares, gradebook, trip_files, trips, wine, wine_comparison
 from quarry.streaming import files as stream_files
 from quarry.streaming import trips as stream_trips
 
-MODULES = (trips, trip_files, gradebook, accounts, wine, cars, fares, stream_trips, stream_files)
+MODULES = (trips, trip_files, gradebook, accounts, wine, wine_comparison, deliveries, cars, fares, stream_trips, stream_files)
 
 
 def jobs() -> dict:

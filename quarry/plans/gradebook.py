@@ -11,14 +11,15 @@ all lines, replaced ones included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.rows import printf, row_average, row_total, threshold_label, truncated_long
 from quarry.functions.text import decimal_regex, leading_number, parse_long, split_fields
 from quarry.operators.aggregates import extreme_rows, latest_per_key, moments, number_rows
 from quarry.session import run_dir, small_table
-from quarry.sources.tables import GRADE_LINES_SCHEMA, read_table
+from quarry.sources.files import content_lines
+from quarry.sources.tables import GRADE_LINES_SCHEMA, read_table, table_path
 
 PASS_MARK = 70.0
 
@@ -267,3 +268,35 @@ rows AS (
   UNION ALL SELECT 'lowest', CAST(4 + (SELECT count(*) FROM l) AS INTEGER), '|----------------|--------------|')
 SELECT section, CAST(line_no AS INTEGER) AS line_no, line FROM rows
 """
+
+
+def course_standing(lines: DataFrame) -> DataFrame:
+    """Where each student stands in each course among all files: ``course, student_id, name, score, rank, students, share_below``.
+
+    A student's last line counts, under the header of its own file; of a repeated course name the first column.
+    Equal scores share a rank. Ranks come from running counts over each course's distinct
+    scores, so no task sorts all students of a large course.
+    """
+    courses = (lines.where(F.col("line_no") == 1)
+               .select("file", F.posexplode(split_fields("line", ",")).alias("_pos", "course"))
+               .where("_pos >= 2").groupBy("file", "course").agg(F.min("_pos").alias("_pos")))
+    students = parse_grade_lines(lines).where("student_id IS NOT NULL").select("student_id", "file", "line_no", "name", "raw_scores")
+    text = F.trim("raw")
+    scores = (latest_per_key(students, "student_id", ["file", "line_no"])
+              .select("file", "student_id", "name", F.posexplode("raw_scores").alias("_at", "raw"))
+              .where(text.rlike(decimal_regex(signed=False)))
+              .select("file", (F.col("_at") + 2).alias("_pos"), "student_id", "name", text.try_cast("double").alias("score"))
+              .join(courses, ["file", "_pos"]))
+    by_score = Window.partitionBy("course").orderBy("score")
+    places = scores.groupBy("course", "score").agg(F.count("*").alias("_same")).select(
+        "course", "score", "_same", F.sum("_same").over(by_score).alias("_up_to"),
+        F.sum("_same").over(Window.partitionBy("course")).alias("students"))
+    return scores.join(places, ["course", "score"]).select(
+        "course", "student_id", "name", "score", (F.col("students") - F.col("_up_to") + 1).alias("rank"), "students",
+        ((F.col("_up_to") - F.col("_same")) / F.col("students")).alias("share_below"))
+
+
+def gradebook_course_standing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every student's place in each course, over all delivered gradebook files."""
+    files = spark.read.parquet(table_path(tables_dir, "gradebook_files"))
+    return course_standing(content_lines(files).withColumnRenamed("path", "file"))

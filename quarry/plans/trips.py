@@ -17,6 +17,7 @@ from quarry.operators.aggregates import approx_quantiles, exact_quantiles, lates
 from quarry.operators.distributions import binned_density
 from quarry.operators.frequency import (rank_rows, sort_counts, top_k, top_k_on_day,
                                         top_k_per_day, value_counts)
+from quarry.operators.joins import join_small
 from quarry.operators.sampling import keyed_split
 from quarry.session import run_dir
 from quarry.sources.tables import TRIPS_SCHEMA, read_table
@@ -463,3 +464,33 @@ FROM closed FULL JOIN now USING (trip_id, day) GROUP BY day
 def trip_amount_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How total amounts are distributed for each passenger count, as 100 points of a density curve."""
     return binned_density(trips(spark, tables_dir), "passenger_count", "total_amount")
+
+
+def route_outliers(trips_df: DataFrame) -> DataFrame:
+    """Trips whose total lies outside the box-plot limits of their route: 1.5 times the quartiles' distance beyond them.
+
+    A route is a pickup zone with a drop-off zone, an unknown one included. Repeated rows count and stay.
+    """
+    keys = {"_from": "pulocationid", "_to": "dolocationid"}
+    rows = trips_df.select("trip_id", "received_at", *keys.values(), "total_amount", *[
+        F.coalesce(c, F.lit(-1)).alias(k) for k, c in keys.items()])
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    limits = exact_quantiles(rows, [*keys], "total_amount", (0.25, 0.75), ("q1", "q3")).select(
+        *keys, F.col("n").alias("route_rows"), (F.col("q1") - reach).alias("low_limit"), (F.col("q3") + reach).alias("high_limit"))
+    outside = (F.col("total_amount") < F.col("low_limit") - 0.0001) | (F.col("total_amount") > F.col("high_limit") + 0.0001)
+    return join_small(rows, limits, [*keys]).where(outside).drop(*keys)
+
+
+def trip_route_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip whose charge is unusual for its route."""
+    return route_outliers(trips(spark, tables_dir))
+
+
+TRIP_ROUTE_OUTLIERS_SQL = """
+WITH q AS (SELECT pulocationid, dolocationid, count(*) AS route_rows, quantile_cont(total_amount, 0.25) AS q1,
+                  quantile_cont(total_amount, 0.75) AS q3 FROM trips GROUP BY 1, 2),
+l AS (SELECT *, q1 - 1.5 * (q3 - q1) AS low_limit, q3 + 1.5 * (q3 - q1) AS high_limit FROM q)
+SELECT trip_id, received_at, t.pulocationid, t.dolocationid, total_amount, route_rows, low_limit, high_limit
+FROM trips t JOIN l ON t.pulocationid IS NOT DISTINCT FROM l.pulocationid AND t.dolocationid IS NOT DISTINCT FROM l.dolocationid
+WHERE total_amount < low_limit - 0.0001 OR total_amount > high_limit + 0.0001
+"""

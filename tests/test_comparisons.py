@@ -15,8 +15,9 @@ from quarry.operators.distributions import binned_density
 from quarry.operators.ml import fit_tree_regressor, fit_weighted_tree_regressor, load_model
 from quarry.operators.sampling import hash_uniform
 from quarry.plans import cars, fares
-from quarry.plans.trip_files import zone_rank_shift
-from quarry.plans.trips import trips
+from quarry.plans.gradebook import course_standing
+from quarry.plans.trip_files import tip_histogram, zone_rank_shift
+from quarry.plans.trips import TRIP_ROUTE_OUTLIERS_SQL, trip_route_outliers, trips
 from quarry.plans.wine_comparison import (WINE_FEATURE_CORRELATIONS_SQL, delivery_drift, feature_correlations,
                                           wine_feature_correlations)
 from quarry.sources.sinks import read_current
@@ -152,3 +153,23 @@ def test_survey_scoring_recalls_rated_lines(spark, small_dir, tmp_path):
     got = cars.score_survey(rated, rated.where("class IS NOT NULL"), f"{tmp_path}/out").groupBy("class").agg(
         F.avg((F.col("class") == F.col("predicted_class")).cast("double")).alias("recall"))
     assert got.agg(F.avg("recall")).first()[0] > 0.4
+
+
+def test_route_outliers_equal_reference_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        assert_same(trip_route_outliers(spark, folder), TRIP_ROUTE_OUTLIERS_SQL, folder)
+
+
+def test_tip_percent_is_exact(spark):
+    rows = [(1, 10.0, 30.0, 8.7), (1, 99.0, 1.0, 0.29), (1, 10.0, 30.0, -0.1), (None, 10.0, 3.0, 1.0), (1, 9.99, 30.0, 8.7), (1, 50.0, 0.0, 5.0), (1, 50.0, 5.0, None)]
+    df = spark.createDataFrame(rows, "payment_type int, total_amount double, fare_amount double, tip_amount double")
+    assert {tuple(r) for r in tip_histogram(df).collect()} == {(1, 29, 2, 2 / 3), (1, -1, 1, 1 / 3), (None, 33, 1, 1.0)}
+
+
+def test_course_standing_over_files(spark):
+    # Students and courses made up for the test.
+    files = {"a": ["ID,Name,X,Y,X", "1,Ann,50,90,7", "2,Bo,70,W,7", "3,Cy,60,80"], "b": ["ID,Name,Y,X", "4,Di, 90 ,70,99", "1,Ann B,10,70", "x,No,1,1", "", "5,Ed,,"]}
+    df = spark.createDataFrame([(f, i, t) for f, lines in files.items() for i, t in enumerate(lines, 1)], "file string, line_no long, line string")
+    assert {tuple(r) for r in course_standing(df).collect()} == {
+        ("X", 1, "Ann B", 70.0, 1, 4, 0.25), ("X", 2, "Bo", 70.0, 1, 4, 0.25), ("X", 4, "Di", 70.0, 1, 4, 0.25), ("X", 3, "Cy", 60.0, 4, 4, 0.0),
+        ("Y", 4, "Di", 90.0, 1, 3, 2 / 3), ("Y", 3, "Cy", 80.0, 2, 3, 1 / 3), ("Y", 1, "Ann B", 10.0, 3, 3, 0.0)}
