@@ -16,7 +16,7 @@ from pyspark.sql import Window
 
 from quarry.llm.common import stored, table
 
-SHARDS, ROUNDS = 16, 8
+SHARDS, ROUNDS = 16, 12
 #: Rows that are numbered together, about.
 NUMBERED_ROWS = 100_000
 
@@ -36,16 +36,18 @@ def propagate(links: DataFrame, room: int, *, shards: int = SHARDS, rounds: int
     """A shard for every linked row, with at most about ``room`` rows in each.
 
     ``links`` has ``row`` and ``link``; rows of one link are neighbours, and a row
-    can have several links. Ties go to the shard that the row's links prefer by
-    their hash, so that neighbours agree.
+    can have several links. While a shard has too many rows, some of them leave it.
+    Otherwise rows move to the shard that holds more of their neighbours than their
+    own does, if it has room: half of those that would gain in each round, as neighbours
+    that moved at once might only change places. The rounds end when no row gains.
+    Ties go to the shard that the row's links prefer by their hash, so that neighbours agree.
     """
     places = links.groupBy("row").agg(F.min("link").alias("first")).select(
         "row", F.pmod(F.xxhash64("first"), F.lit(shards)).cast("int").alias("shard"))
     places = stored(places, "shard-rounds")
     for turn in range(rounds):
         sizes = {r.shard: r["count"] for r in places.groupBy("shard").count().collect()}  # one row a shard
-        if max(sizes.values(), default=0) <= room:
-            break
+        overfull = max(sizes.values(), default=0) > room
         full = [sizes.get(s, 0) > room for s in range(shards)]
         # Rows leave full shards only as far as needed, links in one piece where they can.
         leaves = reduce(lambda c, s: c.when(F.col("shard") == s, 1 - room / sizes[s]),
@@ -54,18 +56,24 @@ def propagate(links: DataFrame, room: int, *, shards: int = SHARDS, rounds: int
         if not free:
             break
         pull = links.join(_counts(links, places, shards), "link").groupBy("row").agg(
-            F.array(*[F.sum(F.col("members")[s]) for s in range(shards)]).alias("pull"), F.min("link").alias("first"))
+            F.array(*[F.sum(F.col("members")[s]) for s in range(shards)]).alias("pull"), F.min("link").alias("first"),
+            F.count("*").alias("links"))
         # Of the shards with room, the one with most neighbours; then one drawn by the links' hash, by free places.
         bounds, total, at = [], sum(free.values()), 0.0
         for s, places_left in free.items():
             bounds.append((s, at, at := at + places_left / total))
         draw = F.pmod(F.xxhash64("first", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
         drawn = reduce(lambda c, b: c.when(draw < b[2], b[0]), bounds, F.when(F.lit(False), 0)).otherwise(bounds[-1][0])
-        best = F.array_max(F.array(*[F.struct(F.col("pull")[s].alias("n"), F.lit(s).alias("s")) for s in free]))
+        near = [F.col("pull")[s] - F.when(F.col("shard") == s, F.col("links")).otherwise(0) for s in range(shards)]  # without itself
+        best = F.array_max(F.array(*[F.struct(near[s].alias("n"), F.lit(s).alias("s")) for s in free]))
         target = F.when(best["n"] > 0, best["s"]).otherwise(drawn)
-        moving = (places.join(pull, "row").withColumn("leaves", leaves).withColumn("target", target)
-                  .withColumn("goes", _share("row", turn) < F.col("leaves")))
-        wanted = {r.target: r["count"] for r in moving.where("goes").groupBy("target").count().collect()}
+        gains = best["n"] > F.get(F.array(*near), F.col("shard"))
+        goes = _share("row", turn) < (leaves if overfull else F.when(gains, 0.5).otherwise(0.0))
+        moving = places.join(pull, "row").withColumn("target", target).withColumn("gains", gains).withColumn("goes", goes)
+        found = moving.where("goes OR gains").groupBy("target").agg(F.count_if("goes").alias("n")).collect()  # one row a shard
+        if not found and not overfull:
+            break
+        wanted = {r.target: r.n for r in found if r.n}
         fits = reduce(lambda c, s: c.when(F.col("target") == s, min(1.0, free[s] / wanted[s])), wanted,
                       F.when(F.lit(False), 0.0)).otherwise(0.0)
         places = stored(moving.select("row", F.when(F.col("goes") & (_share("row", turn + 1000) < fits), F.col("target"))

@@ -26,6 +26,22 @@ def test_shards_are_even_and_keep_links_together(spark):
     assert sharding.balanced_shards(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_rows_with_several_links_move_to_their_neighbours(spark):
+    # 150 made-up circles of 20 rows; each row shares a link with each of four others of its circle.
+    links = [(row, f"{circle}-{min(i, j)}-{max(i, j)}") for circle in range(150) for i in range(20) for step in (1, 2, 5, 7)
+             for j in [(i + step) % 20] for row in (20 * circle + i, 20 * circle + j)]
+    pairs = spark.createDataFrame(links, "row long, link string")
+    rows = spark.range(0, 6000).withColumnRenamed("id", "row")
+
+    def cut(rounds):
+        got = sharding.balanced_shards(rows, pairs, rounds=rounds)
+        sizes = [r["count"] for r in got.groupBy("shard").count().collect()]
+        assert sum(sizes) == 6000 and len(sizes) == 16 and max(sizes) - min(sizes) <= 1
+        return pairs.join(got, "row").groupBy("link").agg(F.countDistinct("shard").alias("n")).where("n > 1").count()
+
+    assert cut(sharding.ROUNDS) < 0.4 * cut(0)
+
+
 def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(20, 16))
