@@ -36,6 +36,27 @@ _CACHED_CHARS = 48
 _pieces = regex.compile(SPLIT_PATTERN).findall
 
 
+@functools.cache
+def newer_characters() -> dict[int, str]:
+    """Letters and digits of ``regex`` that ``tiktoken``, with older Unicode tables, takes for signs; each with a sign to stand for it."""
+    import tiktoken
+
+    every = "".join(map(chr, itertools.chain(range(0xD800), range(0xE000, 0x110000))))
+    newer: set[str] = set()
+    for kind in (r"\p{L}", r"\p{N}"):
+        known = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        newer |= set(regex.findall(kind, every)).difference(known.decode(known.encode_ordinary(every)))
+    return dict.fromkeys(map(ord, newer), "!")
+
+
+def split_pieces(text: str) -> list[str]:
+    """The pieces of a text, cut where ``tiktoken`` cuts them."""
+    if text.isascii() or newer_characters().keys().isdisjoint(map(ord, text)):
+        return _pieces(text)
+    ends = list(itertools.accumulate(map(len, _pieces(text.translate(newer_characters()))), initial=0))
+    return [text[a:b] for a, b in itertools.pairwise(ends)]
+
+
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -93,7 +114,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """For each text its ids; with offsets, a row of id, first character and end for each token."""
-        cut = [_pieces(text or "") for text in texts]
+        cut = [split_pieces(text or "") for text in texts]
         here = set(itertools.chain.from_iterable(cut))
         if len(self.known) > _CACHE_ENTRIES:
             self.known = {piece: self.known[piece] for piece in here & self.known.keys()}

@@ -60,6 +60,16 @@ def test_bpe_equals_the_rank_library_and_round_trips(docs, empty, texts, ranks):
     assert byte_bpe.encoded_corpus(empty).count() == 0
 
 
+def test_printable_characters_are_split_like_the_rank_library_does(ranks):
+    import tiktoken
+
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.parse_ranks(ranks), special_tokens={})
+    characters = [chr(c) for c in [*range(0xD800), *range(0xE000, 0x110000)] if chr(c).isprintable() or c in byte_bpe.newer_characters()]
+    texts = ["".join(f"a{c}b 1{c}!{c} {c}\n" for c in characters[i:i + 500]) for i in range(0, len(characters), 500)]
+    encoder = byte_bpe.encoder_for(ranks)
+    assert [ids.tolist() for ids in encoder.encode(texts)] == known.encode_ordinary_batch(texts)
+
+
 def test_section_tokens_add_up_and_split_tokens_go_to_the_larger_share(docs, empty, ranks):
     import numpy as np
 
