@@ -21,15 +21,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies; repeated rows count once."""
-    copies = near_duplicates.near_duplicate_components(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates()
+    """Keep one document, that with the smallest id, of each group of near copies.
+
+    Rows are told apart by a number of their own, so missing and repeated ids
+    neither save a copy nor cost another text. Documents without words all stay.
+    """
+    rows = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn(
+        "_row", F.monotonically_increasing_id()), "numbered-documents")
+    copies = near_duplicates.near_duplicate_components(rows, key="_row").where(~F.col("kept")).select("_row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that repeat a passage of a benchmark item."""
-    hits = decontaminate.benchmark_hits(docs, table(spark, sf_dir, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(hits, "doc_id", "left_anti").select(*docs.columns)
+    """Leave out documents that repeat a passage of a benchmark item. The text alone decides, whatever its id."""
+    texts = docs.withColumn("_text_id", F.sha2("text", 256))
+    hits = decontaminate.benchmark_hits(texts, table(spark, sf_dir, "benchmark"), key="_text_id").where("n_hit > 0")
+    return texts.join(hits.select("_text_id").distinct(), "_text_id", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
