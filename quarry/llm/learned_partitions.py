@@ -130,13 +130,12 @@ def fit_partitions(vectors: np.ndarray, parts: int) -> Router:
 
 
 def usable_vectors(rows: DataFrame, *, key: str, vector: str) -> DataFrame:
-    """``id`` and ``vector`` of rows with an id and a finite vector other than zero, of the commonest length; an id counts once."""
+    """``id`` and ``vector`` of rows with an id and a finite vector other than zero, of the commonest length."""
     vectors = rows.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector")).where(
         F.col("id").isNotNull() & F.exists("vector", lambda x: x != 0)
         & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
     length = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return vectors.where(F.size("vector") == (length.n if length else 0)).groupBy("id").agg(
-        F.min("vector").alias("vector"))
+    return vectors.where(F.size("vector") == (length.n if length else 0))
 
 
 def _routed(vectors: DataFrame, router: Router) -> DataFrame:
@@ -166,20 +165,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _ranked(queries: DataFrame, candidates: DataFrame, neighbours: int) -> DataFrame:
     """The nearest candidates of each query within each part and block, by exact distance."""
     kind = candidates.schema["id"].dataType
-    schema = T.StructType([T.StructField("query_id", kind), T.StructField("vec_id", kind),
-                           T.StructField("score", T.DoubleType())])
+    schema = T.StructType([T.StructField("query", T.LongType()), T.StructField("query_id", kind),
+                           T.StructField("vec_id", kind), T.StructField("score", T.DoubleType())])
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        found: list[list[np.ndarray]] = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]]
+        found: list[list[np.ndarray]] = [*([np.zeros(0, np.int64)] for _ in range(3)), [np.zeros(0)]]
         if left.num_rows and right.num_rows:
-            ids, vectors = right.column("id").to_numpy(), _matrix(right.column("vector"))
-            for query, vector in zip(left.column("query").to_numpy(), _matrix(left.column("wanted"))):
+            rows, ids, vectors = right.column("row").to_numpy(), right.column("id").to_numpy(), _matrix(right.column("vector"))
+            for query, name, vector in zip(*(left.column(c).to_numpy() for c in ("query", "query_id")), _matrix(left.column("wanted"))):
                 distance = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
-                distance[ids == query] = np.inf
+                distance[rows == query] = np.inf
                 limit = np.partition(distance, neighbours - 1)[neighbours - 1] if len(ids) > neighbours else np.inf
                 near = np.flatnonzero((distance <= limit) & (distance < np.inf))
                 near = near[np.lexsort((ids[near], distance[near]))][:neighbours]
-                for column, values in zip(found, (np.full(len(near), query), ids[near], distance[near])):
+                for column, values in zip(found, (np.full(len(near), query), np.full(len(near), name), ids[near], distance[near])):
                     column.append(values)
         return pa.table(dict(zip(schema.names, map(np.concatenate, found))))
 
@@ -194,17 +193,18 @@ def nearest_neighbours(rows: DataFrame, queries: Column, *, key: str = "vec_id",
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean
     distance; ties go to the smaller id. All usable vectors are indexed; at most
     ``sample`` of them teach the parts. Vectors that are null, zero, not finite
-    or of an uncommon length take no part, nor do rows without an id.
+    or of an uncommon length take no part, nor do rows without an id. Rows that
+    share an id stay apart: each asks for itself and can be found by the others.
     """
-    vectors = stored(usable_vectors(rows, key=key, vector=vector), "vectors")
+    vectors = stored(usable_vectors(rows, key=key, vector=vector).withColumn("row", F.monotonically_increasing_id()), "vectors")
     count = vectors.count()
-    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(sample).select("vector").toPandas()
+    chosen = vectors.select("id", "vector").distinct().orderBy(F.xxhash64("id"), "id", "vector").limit(sample).select("vector").toPandas()
     matrix = np.array(chosen.vector.tolist(), float) if len(chosen) else np.zeros((0, 0))
     router = fit_partitions(matrix, min(MOST_PARTS, 1 + count // PART_VECTORS))
     filed = stored(_routed(vectors, router), "filed-vectors")
 
     asked = filed.where(queries).select(
-        F.col("id").alias("query"), F.col("vector").alias("wanted"), F.explode("probes").alias("part"))
+        F.col("row").alias("query"), F.col("id").alias("query_id"), F.col("vector").alias("wanted"), F.explode("probes").alias("part"))
     blocks = filed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     turns = asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("turns"))
     cut = blocks.join(turns, "part")
@@ -216,11 +216,11 @@ def nearest_neighbours(rows: DataFrame, queries: Column, *, key: str = "vec_id",
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
     near = _ranked(
-        asked.join(cut, "part").select("query", "wanted", F.col("part").alias("asked_part"),
+        asked.join(cut, "part").select("query", "query_id", "wanted", F.col("part").alias("asked_part"),
                                        each("blocks").alias("asked_block"), one("query", "turns").alias("asked_turn")),
-        filed.join(cut, "part").select("id", "vector", "part", one("id", "blocks").alias("block"),
+        filed.join(cut, "part").select("row", "id", "vector", "part", one("row", "blocks").alias("block"),
                                        each("turns").alias("turn")), neighbours)
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    order = Window.partitionBy("query").orderBy("score", "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= neighbours).select(
         "query_id", "rank", "vec_id", "score")
 

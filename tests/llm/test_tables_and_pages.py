@@ -97,6 +97,30 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
         assert stage(spark, docs.limit(0), small_dir).count() == 0
 
 
+def test_pipeline_tells_rows_apart_without_their_ids(spark, tmp_path):
+    import corpus_pipeline
+
+    # Texts made up for the test; ids are missing or repeated.
+    copied, passage, clean = (" ".join(f"{w}{i}" for i in range(40)) for w in ("copy", "exam", "clean"))
+    spark.createDataFrame([("q1", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, copied), (4, copied), (4, clean), (None, copied), (3, None), (None, "see " + passage),
+                                  (7, "see " + passage), (7, clean + " and more")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(4, copied), (4, clean), (3, None), (7, "see " + passage)], key=str)
+    rest = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert len(rest) == 6 and not any(passage in (r.text or "") for r in rest)
+
+
+def test_vectors_that_share_an_id_find_each_other(spark):
+    rows = [(100, [1.0, 0.0]), (100, [1.0, 0.5]), (100, [1.0, 0.5]), (3, [1.0, 1.0]), (None, [1.0, 0.0])]
+    found = learned_partitions.nearest_neighbours(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") % 100 == 0)
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found.collect() if r["rank"] == 1) == [
+        (100, 1, 100, 0.0), (100, 1, 100, 0.0), (100, 1, 100, 0.5)]
+    assert found.count() == 9
+
+
 def test_broken_markup_takes_time_in_proportion():
     # Pages made up for the test, deliberately broken.
     pages = ["text " + "<a " * 300_000, "<div>x" * 20_000, "<p>a</p>" + "<" * 300_000 + "<!-- > --> b"]
