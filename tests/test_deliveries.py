@@ -27,6 +27,15 @@ def test_ratings_from_delivered_files(spark):
     assert len({r.rating_id for r in got}) == 3
 
 
+def test_line_ends_of_a_large_file(spark):
+    # Made up for the test: all kinds of line ends, then enough lines that looking at the whole text for each would take hours.
+    text = "\ufeffa\r\r\nb\rc\n\r\n" + "x\n" * 1_000_000 + "z\r"
+    lines = content_lines(spark.createDataFrame([("f", text), ("none", None), ("mark", "\ufeff")], "path string, content string"))
+    assert lines.count() == 1_000_004
+    assert [tuple(r) for r in lines.where("line != 'x'").orderBy("line_no").collect()] == [
+        ("f", 1, "a\r"), ("f", 2, "b\rc"), ("f", 3, ""), ("f", 1_000_004, "z\r")]
+
+
 def test_top_zones_of_unordered_part_files(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/trips.parquet").repartition(3, "trip_id").write.parquet(f"{tmp_path}/trips.parquet")
     got = stream_top_zones_per_day(spark, str(tmp_path), out_dir=f"{tmp_path}/out", max_files_per_trigger=1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from quarry.plans import accounts, cars, gradebook, trip_files, trips, wine
@@ -40,3 +42,14 @@ def test_no_python_evaluation(spark, small_dir, job):
     plan = _plan(job(spark, small_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
         assert marker not in plan
+
+
+def _carries_whole_text(df) -> bool:
+    """True if the rows cut from a file's text still hold all of that text."""
+    plan = _plan(df)
+    assert "Generate posexplode(split(" in plan
+    return re.search(r"\[[^\[\]]*content#\d+[^\[\]]*\], false, \[", plan) is not None
+
+
+def test_tip_histogram_reads_each_file_text_once(spark, small_dir):
+    assert not _carries_whole_text(trip_files.tip_percent_histogram(spark, small_dir))
