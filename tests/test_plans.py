@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from quarry.plans import accounts, cars, gradebook, trip_files, trips, wine
+from quarry.plans import accounts, cars, fares, gradebook, trip_files, trips, wine
 
 
 def _plan(df) -> str:
@@ -53,3 +53,7 @@ def _carries_whole_text(df) -> bool:
 
 def test_tip_histogram_reads_each_file_text_once(spark, small_dir):
     assert not _carries_whole_text(trip_files.tip_percent_histogram(spark, small_dir))
+
+
+def test_file_monitor_reads_each_file_text_once(spark, small_dir, tmp_path):
+    assert not _carries_whole_text(fares.fare_model_file_monitor(spark, small_dir, f"{tmp_path}/model"))
