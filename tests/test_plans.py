@@ -57,3 +57,7 @@ def test_tip_histogram_reads_each_file_text_once(spark, small_dir):
 
 def test_file_monitor_reads_each_file_text_once(spark, small_dir, tmp_path):
     assert not _carries_whole_text(fares.fare_model_file_monitor(spark, small_dir, f"{tmp_path}/model"))
+
+
+def test_rank_shift_reads_each_file_text_once(spark, small_dir):
+    assert not _carries_whole_text(trip_files.pickup_zone_rank_shift(spark, small_dir))
