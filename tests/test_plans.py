@@ -61,3 +61,7 @@ def test_file_monitor_reads_each_file_text_once(spark, small_dir, tmp_path):
 
 def test_rank_shift_reads_each_file_text_once(spark, small_dir):
     assert not _carries_whole_text(trip_files.pickup_zone_rank_shift(spark, small_dir))
+
+
+def test_course_standing_reads_each_file_text_once(spark, small_dir):
+    assert not _carries_whole_text(gradebook.gradebook_course_standing(spark, small_dir))
