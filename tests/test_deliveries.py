@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_same
 
 from quarry.plans import trips
@@ -36,6 +38,30 @@ def test_line_ends_of_a_large_file(spark):
         ("f", 1, "a\r"), ("f", 2, "b\rc"), ("f", 3, ""), ("f", 1_000_004, "z\r")]
 
 
+def test_lines_do_not_depend_on_blocks(spark):
+    # Made up for the test: line ends of all kinds, some at the edge of a block.
+    expected = {"\ufeffa\r\nbc\n\n\r\r\nd\r": ["a", "bc", "", "\r", "d\r"], "\n\n": ["", ""], "é😀\nf": ["é😀", "f"], "\r\n": [""], "": []}
+    files = spark.createDataFrame([(text, text) for text in expected], "path string, content string")
+    for size in (1, 2, 3, 100):
+        got = content_lines(files, block_chars=size).orderBy("path", "line_no").collect()
+        assert {text: [(r.line_no, r.line) for r in got if r.path == text] for text in expected} == {
+            text: list(enumerate(lines, start=1)) for text, lines in expected.items()}
+
+
+def test_lines_of_one_large_file_are_dealt_to_several_tasks(spark):
+    text = "".join(f"{i}\n" for i in range(400_000))  # made up for the test
+    lines = content_lines(spark.createDataFrame([("f", text)], "path string, content string").coalesce(1))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        tasks = lines.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(task["count"] for task in tasks) == 400_000
+    assert len(tasks) > 1
+
+
 def test_top_zones_of_unordered_part_files(spark, small_dir, tmp_path):
     spark.read.parquet(f"{small_dir}/trips.parquet").repartition(3, "trip_id").write.parquet(f"{tmp_path}/trips.parquet")
     got = stream_top_zones_per_day(spark, str(tmp_path), out_dir=f"{tmp_path}/out", max_files_per_trigger=1)

@@ -65,3 +65,13 @@ def test_rank_shift_reads_each_file_text_once(spark, small_dir):
 
 def test_course_standing_reads_each_file_text_once(spark, small_dir):
     assert not _carries_whole_text(gradebook.gradebook_course_standing(spark, small_dir))
+
+
+def _deals_blocks_of_text(df) -> bool:
+    """True if blocks of the files' texts are dealt to the tasks before lines are cut from them and read."""
+    source = _plan(df).split("Generate posexplode(split(", 1)[1].split("Generate ", 1)[0]
+    return "REPARTITION_BY_COL" in source
+
+
+def test_file_monitor_deals_blocks_of_text(spark, small_dir, tmp_path):
+    assert _deals_blocks_of_text(fares.fare_model_file_monitor(spark, small_dir, f"{tmp_path}/model"))
