@@ -75,3 +75,7 @@ def _deals_blocks_of_text(df) -> bool:
 
 def test_file_monitor_deals_blocks_of_text(spark, small_dir, tmp_path):
     assert _deals_blocks_of_text(fares.fare_model_file_monitor(spark, small_dir, f"{tmp_path}/model"))
+
+
+def test_rank_shift_deals_blocks_of_text(spark, small_dir):
+    assert _deals_blocks_of_text(trip_files.pickup_zone_rank_shift(spark, small_dir))
