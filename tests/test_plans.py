@@ -79,3 +79,7 @@ def test_file_monitor_deals_blocks_of_text(spark, small_dir, tmp_path):
 
 def test_rank_shift_deals_blocks_of_text(spark, small_dir):
     assert _deals_blocks_of_text(trip_files.pickup_zone_rank_shift(spark, small_dir))
+
+
+def test_course_standing_deals_blocks_of_text(spark, small_dir):
+    assert _deals_blocks_of_text(gradebook.gradebook_course_standing(spark, small_dir))
