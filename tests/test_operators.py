@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.rows import row_average, row_total, smaller_of, threshold_label
+from quarry.functions.text import split_fields
 from quarry.operators.aggregates import column_range, latest_per_key, population_stddev, sum_count_mean
 from quarry.operators.frequency import frequency_where, preview, sort_counts, value_counts
 from quarry.operators.profiling import detect_numeric, feature_index, profile
@@ -116,3 +117,9 @@ def test_shuffle_join_fallbacks_give_the_same_answers(spark):
         got = sorted((r["g"] or "", r["w"]) for r in join_small(df, small, "g", limit=limit, null_safe=True)
                      .select("g", "w").distinct().collect())
         assert got == [("", 2), ("a", 1)]
+
+
+def test_fields_are_split_at_the_separator_as_written(spark):
+    for sep in (",", "|", ".", "\t", "\\", "||", "a", "\\E", "é"):
+        df = spark.createDataFrame([(sep.join(["", "x", "1+", ""]),)], "line string")
+        assert df.select(split_fields("line", sep)).first()[0] == ["", "x", "1+", ""]

@@ -83,3 +83,9 @@ def test_rank_shift_deals_blocks_of_text(spark, small_dir):
 
 def test_course_standing_deals_blocks_of_text(spark, small_dir):
     assert _deals_blocks_of_text(gradebook.gradebook_course_standing(spark, small_dir))
+
+
+def test_rank_shift_splits_only_lines_that_name_a_day(spark, small_dir):
+    plan = _plan(trip_files.pickup_zone_rank_shift(spark, small_dir))
+    lines_read = plan.split("Generate posexplode(split(", 1)[0].rsplit("Filter ", 1)[1]
+    assert lines_read.index("Contains(line#") < lines_read.index("split(line#")
