N-gram join: move only the sets and texts that a comparison needs

Symptom: the n-gram join wrote 2926 MB of shuffle data for 0.51 GB of documents, 5.74 times its input.
Evidence: each of three comparisons moved the n-grams of all sets twice, the last two for 284 pairs; two more shuffles moved n-grams only to attach a number to each set; groups were compared again although every possible link had been tried.
Fix: pairs are first filtered by their sketches and stored, so Spark knows their size and moves only the sets they name; texts get their number in the join that fetches them; groups are compared again only where possible links were left out.
Effect: at 0.6 GB of input CPU 729 -> 718 s, shuffle 3.01 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.32 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 138 -> 134 MB; at 6 GB of input CPU 4709 -> 4399 s, shuffle 37.03 -> 18.27 GB, spill 0.00 -> 0.00 GB, read 26.81 -> 27.07 GB, longest task 62 -> 67 s, peak JVM execution memory of a task 414 -> 414 MB; with hot keys, at 0.6 GB of input CPU 666 -> 657 s, shuffle 0.41 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.83 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 315 -> 116 MB.

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,10 +113,15 @@ def _set_id(ngrams: np.ndarray) -> bytes:
     return hashlib.blake2b(ngrams.tobytes(), digest_size=16).digest()
 
 
+def _source(key: str, text: str) -> Column:
+    """Tells where a text stands. Copies differ by their keys, so that a join by it deals them out evenly."""
+    return F.struct(F.xxhash64(key).alias("key"), F.md5(text).alias("text"))
+
+
 def segmented(docs: DataFrame, *, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Per row its key, the size of its set, a digest of the set and the keys of its segments."""
+    """Per row its key, its source, the size of its set, a digest of the set and the keys of its segments."""
     schema = T.StructType([T.StructField("key", docs.schema[key].dataType), *T.StructType.fromDDL(
-        "n_shingles long, set_id binary, segments array<long>")])
+        "source struct<key:long,text:string>, n_shingles long, set_id binary, segments array<long>")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
@@ -125,10 +130,10 @@ def segmented(docs: DataFrame, *, key: str, text: str, words: int, percent: int)
                 sizes.append(len(own))
                 ids.append(_set_id(own))
                 segments.append(segment_keys(own, percent))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()),
-                                              pa.array(segments, pa.list_(pa.int64()))], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("source"), pa.array(sizes, pa.int64()),
+                                              pa.array(ids, pa.binary()), pa.array(segments, pa.list_(pa.int64()))], names=schema.names)
 
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, schema)
+    return docs.select(F.col(key).alias("key"), _source(key, text).alias("source"), F.col(text).alias("text")).mapInArrow(run, schema)
 
 
 def odd_sketch(ngrams: np.ndarray) -> np.ndarray:
@@ -141,27 +146,51 @@ def odd_sketch(ngrams: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount((_mixed(ngrams) % np.uint64(size)).astype(np.int64), minlength=size) & 1).astype(np.uint8))
 
 
+def _folded(sketch: bytes, width: int) -> np.ndarray:
+    """The bitmap of ``width`` bytes that a sketch of that size or more holds."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, width // 8))
+
+
 def _whole_sets(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, words: int) -> DataFrame:
-    """For each ``wanted`` set (node, set_id, key) its sketch and its n-grams, cut into fragments."""
+    """For each ``wanted`` set (node, source) its sketch and its n-grams, cut into fragments."""
     starts = (np.arange(1, FRAGMENTS, dtype=np.uint64) * np.uint64(2**64 // FRAGMENTS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
             sets = list(ngram_sets(batch.column("text").cast(pa.binary()).to_pylist(), words))
             yield pa.RecordBatch.from_arrays([
-                pa.array(map(_set_id, sets), pa.binary()), pa.array([odd_sketch(own).tobytes() for own in sets], pa.binary()),
+                batch.column("node"), pa.array([odd_sketch(own).tobytes() for own in sets], pa.binary()),
                 pa.array([np.split(own.view(np.int64), np.searchsorted(own, starts)) for own in sets],
-                         pa.list_(pa.list_(pa.int64())))], names=["set_id", "sketch", "fragments"])
+                         pa.list_(pa.list_(pa.int64())))], names=["node", "sketch", "fragments"])
+
+    texts = docs.select(_source(key, text).alias("source"), F.col(text).alias("text"))
+    chosen = texts.join(wanted, "source").select("node", "text").dropDuplicates(["node"])  # a whole row may be repeated
+    return chosen.mapInArrow(run, "node long, sketch binary, fragments array<array<long>>")
 
-    texts = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"))
-    chosen = texts.join(wanted, F.col("_key").eqNullSafe(F.col("key")), "left_semi").select("text")
-    found = chosen.mapInArrow(run, "set_id binary, sketch binary, fragments array<array<long>>")
-    return found.join(wanted.select("set_id", "node"), "set_id").drop("set_id").dropDuplicates(["node"])
+
+def _not_ruled_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can link by their sketches, a fraction of the size of their n-grams. ``sizes`` is that of both sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.zeros(batch.num_rows, np.int64)
+            for i, (own, other) in enumerate(zip(batch.column("own").to_pylist(), batch.column("other").to_pylist())):
+                width = min(len(own), len(other))
+                differ[i] = np.bitwise_count(_folded(own, width) ^ _folded(other, width)).sum(dtype=np.int64)
+            possible = differ * (100 + percent) <= batch.column("sizes").to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(possible))
+
+    own = sets.select(F.col("node").alias("a"), F.col("sketch").alias("own"))
+    other = sets.select(F.col("node").alias("b"), F.col("sketch").alias("other"))
+    return pairs.join(own, "a").join(other, "b").select("a", "b", "sizes", "own", "other").mapInArrow(run, "a long, b long")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that link, from the overlaps counted in each fragment."""
-    parts = sets.select("node", F.posexplode("fragments").alias("fragment", "ngrams"))
+    """The pairs (a, b) that link, from the overlaps counted in each fragment.
+
+    ``pairs`` is stored, so its size is known: only sets that it names are moved, and none if it is small.
+    """
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    parts = sets.join(named, "node", "left_semi").select("node", F.posexplode("fragments").alias("fragment", "ngrams"))
     own = parts.select(F.col("node").alias("a"), "fragment", F.col("ngrams").alias("own"))
     other = parts.select(F.col("node").alias("b"), "fragment", F.col("ngrams").alias("other"))
     return (pairs.join(own, "a").join(other, ["b", "fragment"]).groupBy("a", "b").agg(
@@ -174,7 +203,8 @@ def _possible_links(members: DataFrame, percent: int, block_ngrams: int, nearest
 
     ``members`` has segment, node, component, n_shingles and sketch. With
     ``nearest``, a member is paired with the nearest one of each other component
-    only. Large groups are cut into blocks; each pair of blocks is compared by itself.
+    only, and ``more`` tells whether that left out others. Large groups are cut
+    into blocks; each pair of blocks is compared by itself.
     """
     blocks = members.groupBy("segment").agg(F.ceil(F.sum("n_shingles") / block_ngrams).cast("int").alias("blocks"))
     placed = members.join(blocks, "segment").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn(
@@ -189,7 +219,7 @@ def _possible_links(members: DataFrame, percent: int, block_ngrams: int, nearest
         for width in np.unique(widths):  # linked sets differ in size by less than two such steps
             near = np.flatnonzero((widths == width) | (widths == 2 * width))
             node, component, size, own = (c[near] for c in columns)
-            bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, width // 8)) for i in near])
+            bits = np.stack([_folded(sketches[i], width) for i in near])
             narrow = widths[near] == width
             for i in np.flatnonzero(narrow):
                 other = np.flatnonzero((component != component[i]) & (~narrow | (node > node[i])) & (
@@ -197,15 +227,17 @@ def _possible_links(members: DataFrame, percent: int, block_ngrams: int, nearest
                 differ = np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64)
                 possible = differ * (100 + percent) <= (size[other] + size[i]) * (100 - percent)
                 other = other[possible]
-                if nearest and len(other):
+                found = len(other)
+                if nearest and found:
                     other = other[np.argsort(differ[possible], kind="stable")]
                     other = other[np.unique(component[other], return_index=True)[1]]
-                pairs += [(min(node[i], n), max(node[i], n)) for n in node[other]]
-        found = np.array(pairs, np.int64).reshape(-1, 2)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+                pairs += [(min(node[i], n), max(node[i], n), found > len(other)) for n in node[other]]
+        rows = np.array(pairs, np.int64).reshape(-1, 3)
+        return pa.table({"segment": np.full(len(rows), group.column("segment")[0].as_py()), "a": rows[:, 0], "b": rows[:, 1],
+                         "more": rows[:, 2] > 0})
 
     return placed.select("segment", "block", "own", "node", "component", "n_shingles", "sketch").groupBy(
-        "segment", "block").applyInArrow(run, "a long, b long").distinct()
+        "segment", "block").applyInArrow(run, "segment long, a long, b long, more boolean")
 
 
 def ngram_components(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = NGRAM_WORDS,
@@ -221,12 +253,13 @@ def ngram_components(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
 
     In each group of sets with an equal segment, all are compared with a few
     leading ones. Groups that still hold several components are compared
-    pair by pair, by sketches that never rule out a link, first for the nearest pairs.
+    pair by pair, by sketches that never rule out a link, first for the nearest pairs
+    and again only where these were not all that could link.
     """
     rows = stored(segmented(docs, key=key, text=text, words=words, percent=percent), "ngram-segments")
     sets = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("segments").alias("segments")).withColumn(
-        "node", F.monotonically_increasing_id()), "ngram-sets")
+        F.min("key").alias("key"), F.min("source").alias("source"), F.first("n_shingles").alias("n_shingles"),
+        F.first("segments").alias("segments")).withColumn("node", F.monotonically_increasing_id()), "ngram-sets")
     cut = sets.select("node", F.col("n_shingles").cast("int").alias("n_shingles"), F.explode("segments").alias("segment"))
     members = stored(cut.withColumn("size", F.count("*").over(Window.partitionBy("segment"))).where("size > 1"), "ngram-groups")
 
@@ -236,10 +269,11 @@ def ngram_components(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
         "segment", F.col("node").alias("leader"), F.col("n_shingles").alias("leader_n"))
     similar_size = 100 * F.least("n_shingles", "leader_n") >= percent * F.greatest("n_shingles", "leader_n")
     pairs = members.join(leading, "segment").where((F.col("node") != F.col("leader")) & similar_size).select(
-        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-    wanted = sets.select("node", "set_id", "key").join(reach, "node", "left_semi")
+        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"),
+        (F.col("n_shingles") + F.col("leader_n")).alias("sizes")).distinct()
+    wanted = sets.select("node", "source").join(reach, "node", "left_semi")
     whole = stored(_whole_sets(docs, wanted, key=key, text=text, words=words), "ngram-whole-sets")
-    links = stored(_linked(pairs, whole, percent), "ngram-links")
+    links = stored(_linked(stored(_not_ruled_out(pairs, whole, percent), "ngram-pairs"), whole, percent), "ngram-links")
     joined = components(links)
 
     def placed(groups: DataFrame) -> DataFrame:
@@ -252,12 +286,16 @@ def ngram_components(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
             F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"),
             F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")).where(
             "least != most").groupBy("n", "x", "y").agg(F.min("segment").alias("segment"))  # one for equal members
-        possible = _possible_links(placed(large.join(mixed.select("segment"), "segment")).join(
-            whole.select("node", "sketch"), "node"), percent, block_ngrams, nearest)
-        more = stored(_linked(possible, whole, percent), "ngram-links")
+        possible = stored(_possible_links(placed(large.join(mixed.select("segment"), "segment")).join(
+            whole.select("node", "sketch"), "node"), percent, block_ngrams, nearest), "ngram-possible")
+        more = stored(_linked(possible.select("a", "b").distinct(), whole, percent), "ngram-links")
         if not more.isEmpty():
             links = links.union(more)
             joined = components(links)
+        left = possible.where("more").select("segment").distinct()
+        if left.isEmpty():
+            break
+        large = large.join(left, "segment", "left_semi")
 
     named = placed(sets.select("set_id", "key", "node"))
     least = named.groupBy("component").agg(F.min("key").alias("component_id"))

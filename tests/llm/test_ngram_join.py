@@ -7,6 +7,8 @@ import re
 
 import pytest
 
+from quarry.llm import ngram_join
+from quarry.llm.common import stored
 from quarry.llm.ngram_join import ngram_components
 
 
@@ -67,3 +69,28 @@ def test_odd_rows(spark):
     got = sorted(map(tuple, ngram_components(docs).collect()), key=str)
     assert got == sorted([(7, 59, 5), (7, 1, 7), (None, 58, 5), (5, 59, 5), (9, 0, 9), (9, 0, 9), (None, 1, None), (3, 1, 3)], key=str)
     assert ngram_components(docs.limit(0)).count() == 0
+
+
+def test_whole_rows_that_are_repeated(spark):
+    text = " ".join(f"t{i}" for i in range(60))
+    rows = [(4, text), (4, text), (None, text + " end"), (None, text + " end"), (2, "start " + text), (8, None), (8, None), (None, "")]
+    got = ngram_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect()), key=str) == plain_components(rows)
+
+
+def test_groups_whose_possible_links_were_all_tried_are_not_compared_again(spark, monkeypatch):
+    compared, compare = [], ngram_join._possible_links
+    monkeypatch.setattr(ngram_join, "_possible_links", lambda *a: compared.append(a[-1]) or compare(*a))
+    words = [f"t{i}" for i in range(300)]
+    far = [" ".join(words[:200] + [f"{k}-{i}" for i in range(100)]) for k in range(6)]  # segments in common, but no links
+    got = ngram_components(spark.createDataFrame(list(enumerate(far)), "doc_id long, text string"))
+    assert sorted(r.component_id for r in got.collect()) == [*range(6)]
+    assert compared == [True]
+
+
+def test_few_pairs_are_compared_without_moving_all_sets(spark):
+    sets = stored(spark.createDataFrame([(i, [[1, 2, 3], [i // 2]]) for i in range(8)], "node long, fragments array<array<long>>"), "sets")
+    pairs = stored(spark.createDataFrame([(0, 1), (1, 2)], "a long, b long"), "pairs")
+    linked = ngram_join._linked(pairs, sets, 90)
+    assert re.search(r"BroadcastHashJoin \[node#\d+L\], \[node#\d+L\], LeftSemi", linked._jdf.queryExecution().executedPlan().toString())
+    assert [tuple(r) for r in linked.collect()] == [(0, 1)]
