Nearest neighbours: measure only vectors that can be among the nearest

Symptom: the neighbour search took 608 CPU seconds a GB, 168 of them in the executors' Python, and shuffled 72 MB for 20 MB of vectors.
Evidence: every query was subtracted from every vector of its parts; the whole table was shuffled to draw a sample of at most 10,000 vectors, and again to join a list of at most 64 parts.
Fix: squared lengths and products rule out most vectors, and only the rest is measured exactly; the sample compares ids before it moves vectors; the list of parts, whose length has a fixed limit, is broadcast.
Effect: at 0.6 GB of input CPU 284 -> 227 s, shuffle 0.12 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1180 -> 548 s, shuffle 1.78 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 60 -> 14 s, peak JVM execution memory of a task 181 -> 181 MB; with hot keys, at 0.6 GB of input CPU 226 -> 237 s, shuffle 0.09 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -27,6 +27,8 @@ PART_VECTORS, MOST_PARTS = 1000, 64
 COVERED, LEAST_PROBES = 0.99, 4
 #: Vectors that one task ranks, and queries it ranks them for, at most about.
 BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 2_000
+#: Queries whose products with a block are held at once.
+_QUERIES_AT_ONCE = 16
 
 
 def neighbour_graph(vectors: np.ndarray, neighbours: int = 10) -> np.ndarray:
@@ -162,6 +164,30 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def nearest(vectors: np.ndarray, own: np.ndarray, wanted: np.ndarray, neighbours: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each wanted vector, its nearest ``vectors`` by index, with all ties, and their exact distances.
+
+    ``own`` has the index of a vector to leave out, or -1. Squared lengths and products give
+    distances that are right but for rounding; only what these leave possible is measured.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):  # what isn't a number here is measured
+        squares = np.einsum("ij,ij->i", vectors, vectors)
+        for start in range(0, len(wanted), _QUERIES_AT_ONCE):
+            some = wanted[start:start + _QUERIES_AT_ONCE]
+            for vector, skip, about in zip(some, own[start:], squares - 2 * (some @ vectors.T)):
+                if skip >= 0:
+                    about[skip] = np.inf
+                possible = np.arange(len(vectors))
+                if len(vectors) > neighbours:
+                    rounding = 1e-10 * (squares.max() + vector @ vector)
+                    possible = np.flatnonzero(~(about > np.partition(about, neighbours - 1)[neighbours - 1] + rounding))
+                possible = possible[possible != skip]
+                distance = np.sqrt(((vectors[possible] - vector) ** 2).sum(axis=1))
+                limit = np.partition(distance, neighbours - 1)[neighbours - 1] if len(distance) > neighbours else np.inf
+                near = (distance <= limit) & (distance < np.inf)
+                yield possible[near], distance[near]
+
+
 def _ranked(queries: DataFrame, candidates: DataFrame, neighbours: int) -> DataFrame:
     """The nearest candidates of each query within each part and block, by exact distance."""
     kind = candidates.schema["id"].dataType
@@ -172,13 +198,13 @@ def _ranked(queries: DataFrame, candidates: DataFrame, neighbours: int) -> DataF
         found: list[list[np.ndarray]] = [*([np.zeros(0, np.int64)] for _ in range(3)), [np.zeros(0)]]
         if left.num_rows and right.num_rows:
             rows, ids, vectors = right.column("row").to_numpy(), right.column("id").to_numpy(), _matrix(right.column("vector"))
-            for query, name, vector in zip(*(left.column(c).to_numpy() for c in ("query", "query_id")), _matrix(left.column("wanted"))):
-                distance = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
-                distance[rows == query] = np.inf
-                limit = np.partition(distance, neighbours - 1)[neighbours - 1] if len(ids) > neighbours else np.inf
-                near = np.flatnonzero((distance <= limit) & (distance < np.inf))
-                near = near[np.lexsort((ids[near], distance[near]))][:neighbours]
-                for column, values in zip(found, (np.full(len(near), query), np.full(len(near), name), ids[near], distance[near])):
+            queries, names = (left.column(c).to_numpy() for c in ("query", "query_id"))
+            order = np.argsort(rows)
+            place = order[np.minimum(np.searchsorted(rows, queries, sorter=order), len(rows) - 1)]
+            own = np.where(rows[place] == queries, place, -1)
+            for query, name, (near, distance) in zip(queries, names, nearest(vectors, own, _matrix(left.column("wanted")), neighbours)):
+                first = np.lexsort((ids[near], distance))[:neighbours]
+                for column, values in zip(found, (np.full(len(first), query), np.full(len(first), name), ids[near[first]], distance[first])):
                     column.append(values)
         return pa.table(dict(zip(schema.names, map(np.concatenate, found))))
 
@@ -186,6 +212,13 @@ def _ranked(queries: DataFrame, candidates: DataFrame, neighbours: int) -> DataF
         candidates.groupBy("part", "block", "turn")).applyInArrow(run, schema)
 
 
+def _sampled(vectors: DataFrame, sample: int) -> DataFrame:
+    """The first ``sample`` different vectors by the hash of their ids. Only ids are compared to find where these end."""
+    place = F.xxhash64("id")
+    last = vectors.select(place.alias("place")).distinct().orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    return vectors.where(place <= F.lit(last)).select("id", "vector").distinct().orderBy(place, "id", "vector").limit(sample).select("vector")
+
+
 def nearest_neighbours(rows: DataFrame, queries: Column, *, key: str = "vec_id", vector: str = "embedding",
                        neighbours: int = 10, sample: int = SAMPLE) -> DataFrame:
     """The nearest other rows of every row that the condition ``queries`` (over ``id``) picks.
@@ -198,7 +231,7 @@ def nearest_neighbours(rows: DataFrame, queries: Column, *, key: str = "vec_id",
     """
     vectors = stored(usable_vectors(rows, key=key, vector=vector).withColumn("row", F.monotonically_increasing_id()), "vectors")
     count = vectors.count()
-    chosen = vectors.select("id", "vector").distinct().orderBy(F.xxhash64("id"), "id", "vector").limit(sample).select("vector").toPandas()
+    chosen = _sampled(vectors, sample).toPandas()
     matrix = np.array(chosen.vector.tolist(), float) if len(chosen) else np.zeros((0, 0))
     router = fit_partitions(matrix, min(MOST_PARTS, 1 + count // PART_VECTORS))
     filed = stored(_routed(vectors, router), "filed-vectors")
@@ -207,7 +240,7 @@ def nearest_neighbours(rows: DataFrame, queries: Column, *, key: str = "vec_id",
         F.col("row").alias("query"), F.col("id").alias("query_id"), F.col("vector").alias("wanted"), F.explode("probes").alias("part"))
     blocks = filed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
     turns = asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("turns"))
-    cut = blocks.join(turns, "part")
+    cut = F.broadcast(blocks.join(turns, "part"))  # MOST_PARTS rows at most
 
     def one(key: str, n: str) -> Column:
         return F.pmod(F.xxhash64(key), F.col(n)).cast("int")

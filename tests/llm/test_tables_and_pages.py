@@ -62,6 +62,32 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     assert learned_partitions.nearest_neighbours(table.limit(0), F.col("id") % 100 == 0).count() == 0
 
 
+def test_nearest_vectors_equal_measuring_all_of_them():
+    draw = np.random.default_rng(4)
+    for count, scale in ((0, 1), (1, 1), (10, 1), (11, 1), (400, 1), (400, 1e-9), (400, 1e160)):
+        vectors = draw.normal(size=(count, 16)) * scale
+        vectors[count // 2:] = vectors[:count - count // 2]  # ties
+        own = np.where(np.arange(count) % 3, np.arange(count), -1)
+        found = list(learned_partitions.nearest(vectors, own, vectors, 10))
+        assert len(found) == count
+        for vector, skip, (near, score) in zip(vectors, own, found):
+            with np.errstate(over="ignore"):
+                distance = np.sqrt(((vectors - vector) ** 2).sum(axis=1))
+            distance[skip:skip + 1 if skip >= 0 else 0] = np.inf
+            limit = np.sort(distance)[9] if count > 10 else np.inf
+            assert list(near) == list(np.flatnonzero((distance <= limit) & (distance < np.inf))) and list(score) == list(distance[near])
+
+
+def test_sampled_vectors_are_the_first_different_ones_by_their_ids_hash(spark):
+    rows = [(i % 70, [float(i % 90), 1.0]) for i in range(300)] + [(5, [float(i), 2.0]) for i in range(60)]  # repeated rows and ids
+    table = spark.createDataFrame(rows, "id long, vector array<double>")
+    ordered = table.distinct().orderBy(F.xxhash64("id"), "id", "vector").select("vector").collect()
+    for sample in (1, 40, 1000):
+        found = learned_partitions._sampled(table, sample)
+        assert found.collect() == ordered[:sample]
+    assert learned_partitions._sampled(table.limit(0), 5).count() == 0
+
+
 def test_main_text_of_layouts_and_odd_pages(spark):
     chain = main_text.fit_chain([main_text.blocks(page) for page in labelled_pages(20)])
     other = [main_text.blocks(page) for page in labelled_pages(5, seed=99)]
