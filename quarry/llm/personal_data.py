Personal data: leave texts where they are while their terms are counted

Symptom: the search for personal data wrote 701 MB of shuffle data for 0.51 GB of documents, 1.38 times its input.
Evidence: 572 MB of it moved every whole text, only to count copies once when the texts with a term are counted.
Fix: texts stay in place; the texts with values first rule out common words, and only for the few terms left are pairs of term and text id moved and counted once. These ids are 64-bit hashes.
Effect: at 0.6 GB of input CPU 600 -> 596 s, shuffle 0.80 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.68 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 140 -> 136 MB; at 6 GB of input CPU 3938 -> 3492 s, shuffle 8.09 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 27.26 -> 26.75 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 237 -> 202 MB; with hot keys, at 0.6 GB of input CPU 460 -> 363 s, shuffle 0.31 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.79 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 140 -> 138 MB.

@@ -99,10 +99,13 @@ def disclosing_terms(texts: DataFrame, *, context: int = CONTEXT_CHARACTERS, pri
                      threshold: float = GENERALISE_FROM) -> DataFrame:
     """Each ``term`` that reveals a protected value beside it, and its ``disclosure``.
 
-    ``texts`` has ``text_id``, ``text`` and ``values`` of every different text,
-    so copies don't count. A term is a word that lies, at least in part, within
-    ``context`` characters of the value. Its disclosure is the share of the texts
-    with the term in which it stands beside the value, smoothed by ``prior_texts``.
+    ``texts`` has ``text_id``, ``text`` and ``values`` of every text; copies share
+    their ``text_id`` and count once. A term is a word that lies, at least in part,
+    within ``context`` characters of the value. Its disclosure is the share of the
+    texts with the term in which it stands beside the value, smoothed by ``prior_texts``.
+
+    Most neighbours of values are common words. The texts with values show that
+    already, so only the few terms left are counted text by text in all texts.
     """
     def terms_beside(v: Column) -> Column:
         start = F.greatest(v["start"] - context - TERM_LETTERS, F.lit(0))
@@ -116,11 +119,18 @@ def disclosing_terms(texts: DataFrame, *, context: int = CONTEXT_CHARACTERS, pri
     values = near.select("value", "text_id").distinct().groupBy("value").agg(F.count("*").alias("of_value"))
     pairs = near.select("value", F.explode("terms").alias("term"), "text_id").distinct().groupBy("value", "term").agg(
         F.count("*").alias("together"))
-    neighbours = stored(pairs.select("term").distinct(), "disclosure-neighbours")
-    terms = join_small(_words(texts), neighbours, "term", "left_semi").groupBy("term").agg(F.count("*").alias("of_term"))
+    # texts fall into 64 classes by their ids; a term has at least as many different texts as classes
+    least = _words(texts.where(F.size("values") > 0)).groupBy("term").agg(
+        F.expr("bit_count(bit_or(shiftleft(1L, int(pmod(xxhash64(text_id), 64)))))").alias("least"))
     chance = prior_texts * (1 + F.log2("of_value"))
-    return (pairs.join(values, "value").join(terms, "term")
-            .groupBy("term").agg(F.max(F.col("together") / (F.col("of_term") + chance)).alias("disclosure"))
+    possible = stored(pairs.join(values, "value").join(least, "term", "left").where(
+        F.col("together") / (F.coalesce("least", F.lit(0)) + chance) >= threshold).select("term", "together", chance.alias("chance")),
+        "disclosure-possible")
+    neighbours = stored(possible.select("term").distinct(), "disclosure-neighbours")
+    words = _words(texts.select(F.xxhash64("text_id").alias("text_id"), "text"))  # short ids, as they move with each word
+    terms = join_small(words, neighbours, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("of_term"))
+    return (possible.join(terms, "term")
+            .groupBy("term").agg(F.max(F.col("together") / (F.col("of_term") + F.col("chance"))).alias("disclosure"))
             .where(F.col("disclosure") >= threshold))
 
 
@@ -136,16 +146,16 @@ def _words(texts: DataFrame) -> DataFrame:
 
 
 def term_places(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every place of the ``terms`` in ``texts``, as ``text_id`` and an array ``terms``; texts without any are left out."""
+    """Every place of the ``terms`` in ``texts``, as ``text_id`` and an array ``terms``, once for copies; texts without any are left out."""
     terms = stored(terms, "disclosing-terms")
     held = stored(join_small(_words(texts), terms, "term").groupBy("text_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("held")), "texts-with-terms")
+        F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("held")), "texts-with-terms")
     any_term = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys("held"), "|"), F.lit(r")(?!\p{L})"))
     return join_small(texts.select("text_id", "text"), held, "text_id").select(
         "text_id", F.transform(_spans(_lowered(F.col("text")), any_term), lambda s: F.struct(
             s["start"].alias("start"), F.lit(KINDS.index("term")).alias("rank"), F.lit("term").alias("kind"),
             s["end"].alias("end"), F.lit(None).cast("string").alias("value"),
-            F.element_at("held", s["value"]).alias("disclosure"))).alias("terms"))
+            F.element_at("held", s["value"]).alias("disclosure"))).alias("terms")).dropDuplicates(["text_id"])
 
 
 def _identified(docs: DataFrame, text: str) -> DataFrame:
@@ -160,18 +170,15 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     may overlap. A disclosing term is listed wherever it stands, also in texts
     without the value. Null and empty texts have none. Repeated rows have equal spans.
     """
-    texts = _identified(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text").select(
-        "key", "text_id", F.col("text_").alias("text"))
-    different = stored(texts.select("text_id", "text").dropDuplicates(["text_id"]).withColumn(
-        "values", protected_values(F.col("text"))), "different-texts")
-    terms = term_places(different, disclosing_terms(different))
+    texts = stored(_identified(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text").select(
+        "key", "text_id", F.col("text_").alias("text")).withColumn("values", protected_values(F.col("text"))), "texts-with-values")
+    terms = term_places(texts, disclosing_terms(texts))
     kind = "array<struct<start:int,rank:int,kind:string,end:int,value:string,disclosure:double>>"
     base = F.transform("values", lambda v: F.struct(
         v["start"], v["rank"], v["kind"], v["end"], v["value"], F.lit(1.0))).cast(kind)
-    spans = different.select("text_id", "values").join(terms, "text_id", "left").select(
-        "text_id", F.array_sort(F.concat(base, F.coalesce(F.col("terms").cast(kind), F.array().cast(kind)))).alias("spans"))
-    return texts.select("key", "text_id").join(spans, "text_id", "left").select(
-        F.col("key").alias(key), "text_id", F.coalesce("spans", F.array().cast(kind)).alias("spans"))
+    return texts.select("key", "text_id", "values").join(terms, "text_id", "left").select(
+        F.col("key").alias(key), "text_id",
+        F.array_sort(F.concat(base, F.coalesce(F.col("terms").cast(kind), F.array().cast(kind)))).alias("spans"))
 
 
 def hidden(text: Column, spans: Column) -> Column:

@@ -231,6 +231,15 @@ def test_copies_do_not_change_what_a_term_discloses(spark):
     assert "Zorblax" in {rows[0][s.start:s.end] for s in once[0]} and spans(100) == once
 
 
+def test_disclosure_counts_texts_that_share_an_id_once(spark):
+    # Names and addresses made up for the test. One word only touches its address, but stands alone in another text.
+    rows = [("a", "agent Zorblax has 10.1.2.3"), ("b", "x@y.example\u00f6\u00e4\u00fc\u00df"),
+            ("c", "the agent"), ("d", "\u00f6\u00e4\u00fc\u00df alone")]
+    texts = spark.createDataFrame(rows * 3, "text_id string, text string").withColumn("values", personal_data.protected_values(F.col("text")))
+    found = {r.term: r.disclosure for r in personal_data.disclosing_terms(texts).collect()}
+    assert found == {"zorblax": 0.5, "\u00f6\u00e4\u00fc\u00df": 0.5}
+
+
 def test_toxicity_learns_words_from_documents_and_finds_their_sentences(spark, empty):
     # Invented words stand for insults.
     draw = random.Random(8)
